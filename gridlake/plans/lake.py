@@ -140,8 +140,14 @@ class Lake:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        """Read a stored table with its declared schema (partitions pruned by filters)."""
-        return self.spark.read.schema(schemas.STORED[table]).parquet(self.path(table))
+        """Read a stored table with its declared schema and column order.
+
+        Filters on partition columns prune folders; the select only restores
+        the declared order (partition columns come last in a file scan).
+        """
+        schema = schemas.STORED[table]
+        df = self.spark.read.schema(schema).parquet(self.path(table))
+        return df.select(*[f.name for f in schema])
 
     def exists(self, table: str) -> bool:
         try:

@@ -211,9 +211,10 @@ def semi_join_facts(facts: DataFrame, points: DataFrame, days: DataFrame) -> Dat
 
     Semi-joins never multiply facts, whatever the selection holds.
     """
-    return facts.join(points.select("latitude", "longitude"), ["latitude", "longitude"], "left_semi").join(
+    kept = facts.join(points.select("latitude", "longitude"), ["latitude", "longitude"], "left_semi").join(
         days.select("obs_date"), "obs_date", "left_semi"
     )
+    return kept.select(*facts.columns)
 
 
 def requested_variable(requests: DataFrame) -> DataFrame:

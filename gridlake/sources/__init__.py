@@ -1,5 +1,5 @@
 """Readers for the raw inputs of the lake."""
 
-from gridlake.sources.tables import nan_to_null, read_input
+from gridlake.sources.tables import input_glob, nan_to_null, read_input
 
-__all__ = ["nan_to_null", "read_input"]
+__all__ = ["input_glob", "nan_to_null", "read_input"]

@@ -19,6 +19,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def input_glob(data_dir: str, names: list[str]) -> str:
+    """A path pattern matching the input tables ``names`` of ``data_dir``.
+
+    File streams need a folder or a pattern, never a single file; a brace
+    pattern works for single-file tables and for folders of part files.
+    """
+    for n in names:
+        if n not in INPUTS:
+            raise ValueError(f"unknown input table {n!r}")
+    return f"{data_dir.rstrip('/')}/{{{','.join(names)}}}.parquet"
+
+
 def nan_to_null(column: Column | str) -> Column:
     """NaN becomes NULL; every other value (zeros, infinities) is kept.
 

@@ -25,7 +25,7 @@ from gridlake import schemas
 from gridlake.operators import dimensions as dims
 from gridlake.operators import facts as fx
 from gridlake.session import new_run_dir
-from gridlake.sources.tables import read_input
+from gridlake.sources.tables import input_glob, read_input
 
 PROVENANCE = [StructField("src_file", StringType()), StructField("time", TimestampNTZType())]
 
@@ -67,7 +67,9 @@ class FactMerger:
         batch = batch.select(*cols)
         touched = batch.select(*self.partitions).distinct()
         stored = self.read().join(F.broadcast(touched), self.partitions, "left_semi")
-        merged = _winners(stored.unionByName(batch), self.key, [p for p in self.partitions if p not in self.key])
+        # columns that depend on the key alone (like ym) ride along with it
+        extra = [c for c in cols if c not in self.key and c not in ("value", "src_file", "time")]
+        merged = _winners(stored.unionByName(batch), self.key, extra)
         stage = f"{self.path.rsplit('/', 1)[0]}/_staging/{uuid.uuid4().hex[:12]}"
         merged.select(*cols).write.parquet(stage)
         staged = self.spark.read.schema(self.schema).parquet(stage)
@@ -163,7 +165,7 @@ def run_region_ingest(
 def stream_grid_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the climate and R0 cube files into grid facts; return the stored facts."""
     run = new_run_dir(spark, "stream-grid")
-    source = f"{data_dir.rstrip('/')}/{{climate_cube,r0_cube}}.parquet"
+    source = input_glob(data_dir, ["climate_cube", "r0_cube"])
     merger = run_grid_ingest(
         spark, source, read_input(spark, data_dir, "climate_cube"), f"{run}/lake", f"{run}/checkpoint"
     )
@@ -173,7 +175,7 @@ def stream_grid_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_region_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the regional cube into regional facts; return the stored facts."""
     run = new_run_dir(spark, "stream-region")
-    source = f"{data_dir.rstrip('/')}/region_cube.parquet"
+    source = input_glob(data_dir, ["region_cube"])
     merger = run_region_ingest(
         spark, source, read_input(spark, data_dir, "region_shapes"), f"{run}/lake", f"{run}/checkpoint"
     )
