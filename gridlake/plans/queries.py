@@ -158,13 +158,16 @@ def grid_value_lookup(requests: DataFrame, facts: DataFrame) -> DataFrame:
     return j.select("request_id", "value", F.coalesce("_hit", F.lit(False)).alias("found"))
 
 
-def region_value_lookup(requests: DataFrame, facts: DataFrame) -> DataFrame:
+def region_value_lookup(requests: DataFrame, facts: DataFrame, coded_only: bool = True) -> DataFrame:
     """One answer per region request: the fact of that code and variable on day 1.
 
-    Codes and names compare exactly (case and spaces count).
-    Columns: request_id, value, found.
+    Codes and names compare exactly (case and spaces count).  With
+    ``coded_only`` requests without a code are skipped; otherwise they are
+    answered as not found.  Columns: request_id, value, found.
     """
-    req = _request_keys(requests.where(F.col("nuts_id").isNotNull())).select(
+    if coded_only:
+        requests = requests.where(F.col("nuts_id").isNotNull())
+    req = _request_keys(requests).select(
         "request_id",
         F.col("var_name").alias("_v"),
         "_obs_date",
