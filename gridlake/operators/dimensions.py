@@ -46,13 +46,30 @@ def on_grid(facts: DataFrame, lat_axis: DataFrame, lon_axis: DataFrame) -> DataF
 
     A grid point is any combination of an axis latitude and an axis
     longitude, so two semi-joins against the 1-D axes replace a join against
-    the full product of points.
+    the full product of points.  The axes are counted first and broadcast
+    only below :data:`BROADCAST_ROWS`; the facts are never shuffled for them.
     """
-    return facts.join(lat_axis.select("latitude"), "latitude", "left_semi").join(
-        lon_axis.select("longitude"), "longitude", "left_semi"
+    lat = lat_axis.select("latitude")
+    lon = lon_axis.select("longitude")
+    return facts.join(sized_broadcast(lat, lat.count()), "latitude", "left_semi").join(
+        sized_broadcast(lon, lon.count()), "longitude", "left_semi"
     )
 
 
+def grid_flags(rows: DataFrame, lat_axis: DataFrame, lon_axis: DataFrame) -> DataFrame:
+    """Add ``on_grid`` (both coordinates on the axes) without dropping rows.
+
+    Same size-checked broadcast as :func:`on_grid`, as left joins.
+    """
+    lat = lat_axis.select("latitude", F.lit(True).alias("_lat_ok"))
+    lon = lon_axis.select("longitude", F.lit(True).alias("_lon_ok"))
+    j = rows.join(sized_broadcast(lat, lat.count()), "latitude", "left").join(
+        sized_broadcast(lon, lon.count()), "longitude", "left"
+    )
+    flag = F.col("_lat_ok").isNotNull() & F.col("_lon_ok").isNotNull()
+    return j.withColumn("on_grid", flag).drop("_lat_ok", "_lon_ok").select(*rows.columns, "on_grid")
+
+
 def grid_cells(spark: SparkSession, lat_axis: DataFrame, lon_axis: DataFrame) -> DataFrame:
     """Every (latitude, longitude) pair, latitude-major, with axis positions.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridlake import schemas
@@ -51,32 +51,15 @@ def load_var_types(lake: Lake, manifest: DataFrame) -> DataFrame:
     return vt
 
 
-def grid_drop_counts(raw: RawInputs, variables: list[str] | None = None) -> dict[str, int]:
-    """Missing and off-grid candidate counts, in one pass over the cubes."""
-    parts = []
-    for name, cols in raw.cubes_for(variables).items():
-        parts.append(fx.cube_to_long(raw.table(name), cols, ["latitude", "longitude"]))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    flagged = long.join(
-        raw.lat_axis.select("latitude", F.lit(True).alias("_lat_ok")), "latitude", "left"
-    ).join(raw.lon_axis.select("longitude", F.lit(True).alias("_lon_ok")), "longitude", "left")
-    on_grid = F.col("_lat_ok").isNotNull() & F.col("_lon_ok").isNotNull()
-    row = flagged.agg(
-        F.count_if(~fx.present("value")).alias("missing"),
-        F.count_if(fx.present("value") & ~on_grid).alias("off_grid"),
-    ).first()
-    return {"missing": row["missing"], "off_grid": row["off_grid"]}
-
-
 def load_grid_values(lake: Lake, raw: RawInputs, variables: list[str] | None = None) -> LoadReport:
     """Load gridded facts: drop missing and off-grid cells, latest source wins.
 
-    Every loaded variable must be registered in var_types.  Keys whose
-    candidates disagree are written to ``_quarantine/grid_value_conflicts``
-    (the latest source still wins in the facts).  Facts are appended
-    partitioned by var_name and ym.
+    Every loaded variable must be registered in var_types.  One pass over
+    the cubes flags each value (present, on the grid); an ``Observation``
+    counts the dropped ones while the load runs, so reporting them costs no
+    second scan.  Keys whose candidates disagree are written to
+    ``_quarantine/grid_value_conflicts`` (the latest source still wins in
+    the facts).  Facts are appended partitioned by var_name and ym.
     """
     wanted = sorted(
         v for cols in raw.cubes_for(variables).values() for v in cols.values()
@@ -85,7 +68,15 @@ def load_grid_values(lake: Lake, raw: RawInputs, variables: list[str] | None = N
     unknown = [v for v in wanted if v not in registered]
     if unknown:
         raise UnknownVariable(f"variables {unknown} are not registered")
-    cand = raw.grid_candidates(variables)
+    flagged = dims.grid_flags(raw.grid_rows(variables), raw.lat_axis, raw.lon_axis)
+    ok = fx.present("value")
+    drops = Observation("grid_load_drops")
+    flagged = flagged.observe(
+        drops,
+        F.count_if(~ok).alias("missing"),
+        F.count_if(ok & ~F.col("on_grid")).alias("off_grid"),
+    )
+    cand = fx.with_day(flagged.where(ok & F.col("on_grid")))
     key = ["var_name", "ym", "obs_date", "latitude", "longitude"]
     agg = cand.groupBy(*key).agg(
         F.max_by("value", F.struct("src_file", "time")).alias("value"),
@@ -101,7 +92,11 @@ def load_grid_values(lake: Lake, raw: RawInputs, variables: list[str] | None = N
         lake.append("grid_values", agg)
     finally:
         agg.unpersist()
-    return LoadReport(dropped=grid_drop_counts(raw, variables), conflicts_path=conflicts_path)
+    counts = drops.get
+    return LoadReport(
+        dropped={"missing": counts.get("missing", 0), "off_grid": counts.get("off_grid", 0)},
+        conflicts_path=conflicts_path,
+    )
 
 
 def monthly_population_facts(raw: RawInputs) -> DataFrame:
@@ -171,11 +166,9 @@ def validation_counts(raw: RawInputs) -> DataFrame:
     for p in parts[1:]:
         long = long.unionByName(p)
     long = long.withColumn("obs_date", F.to_date("time"))
-    flagged = long.join(
-        raw.lat_axis.select("latitude", F.lit(True).alias("_lat_ok")), "latitude", "left"
-    ).join(raw.lon_axis.select("longitude", F.lit(True).alias("_lon_ok")), "longitude", "left")
+    flagged = dims.grid_flags(long, raw.lat_axis, raw.lon_axis)
     ok = fx.present("value")
-    on_grid = F.col("_lat_ok").isNotNull() & F.col("_lon_ok").isNotNull()
+    on_grid = F.col("on_grid")
     cell_counts = flagged.agg(
         F.count_if(~ok).alias("missing_value"), F.count_if(ok & ~on_grid).alias("off_grid_cell")
     )

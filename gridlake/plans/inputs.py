@@ -74,16 +74,17 @@ class RawInputs:
                 out[name] = wanted
         return out
 
-    def grid_candidates(
+    def grid_rows(
         self,
         variables: list[str] | None = None,
         box: Box | None = None,
         time_range: tuple | None = None,
     ) -> DataFrame:
-        """On-grid, non-missing candidate facts of the chosen variables.
+        """Every cube value of the chosen variables as a long row, missing ones included.
 
         ``box`` and ``time_range`` (inclusive/exclusive timestamps) are
         applied to the raw cube columns, so they reach the Parquet scan.
+        Columns: src_file, time, latitude, longitude, var_name, value.
         """
         parts = []
         for name, cols in self.cubes_for(variables).items():
@@ -91,12 +92,21 @@ class RawInputs:
             if time_range is not None:
                 lo, hi = time_range
                 cube = cube.where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
-            long = fx.cube_to_long(cube, cols, ["src_file", "time", "latitude", "longitude"])
-            parts.append(long.where(fx.present("value")))
+            parts.append(fx.cube_to_long(cube, cols, ["src_file", "time", "latitude", "longitude"]))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return dims.on_grid(fx.with_day(out), self.lat_axis, self.lon_axis)
+        return out
+
+    def grid_candidates(
+        self,
+        variables: list[str] | None = None,
+        box: Box | None = None,
+        time_range: tuple | None = None,
+    ) -> DataFrame:
+        """On-grid, non-missing candidate facts of the chosen variables."""
+        rows = self.grid_rows(variables, box, time_range).where(fx.present("value"))
+        return dims.on_grid(fx.with_day(rows), self.lat_axis, self.lon_axis)
 
     def grid_facts(self, variables: list[str] | None = None, **scope) -> DataFrame:
         """Stored-form grid facts (latest source wins) of the chosen variables."""

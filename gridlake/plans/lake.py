@@ -167,10 +167,24 @@ class Lake:
     # ---- writes ------------------------------------------------------------
 
     def _writer(self, table: str, df: DataFrame):
+        """Writer of ``table`` with its physical layout.
+
+        Partitioned tables are rebalanced on their partition columns before
+        the write: adaptive execution then splits large partitions and
+        merges small ones into files of the advisory size, instead of every
+        task writing a small file into every partition it holds.  Rows are
+        sorted by partition columns and then the table's sort columns, so
+        row groups cover narrow coordinate or date ranges.
+        """
         cols = [f.name for f in schemas.STORED[table]]
-        w = df.select(*cols).write
+        df = df.select(*cols)
         parts = schemas.PARTITION_COLUMNS.get(table)
-        return w.partitionBy(*parts) if parts else w
+        if not parts:
+            return df.write
+        df = df.hint("rebalance", *parts).sortWithinPartitions(
+            *parts, *schemas.SORT_COLUMNS.get(table, [])
+        )
+        return df.write.partitionBy(*parts)
 
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
         self._writer(table, df).mode(mode).parquet(self.path(table))

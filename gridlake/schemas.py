@@ -188,6 +188,13 @@ PARTITION_COLUMNS: dict[str, list[str]] = {
     "region_values": ["var_name"],
 }
 
+# sort order of rows inside each file: Parquet row-group statistics on these
+# columns let box and date filters skip row groups
+SORT_COLUMNS: dict[str, list[str]] = {
+    "grid_values": ["latitude", "longitude"],
+    "region_values": ["obs_date", "nuts_id"],
+}
+
 VIOLATIONS = StructType(
     [
         StructField("kind", StringType()),
@@ -209,6 +216,7 @@ __all__ = [
     "INPUTS",
     "MULTIPOLYGON",
     "PARTITION_COLUMNS",
+    "SORT_COLUMNS",
     "REGIONS",
     "REGION_VALUES",
     "STORED",
