@@ -43,14 +43,33 @@ def _tile(c, size: float):
 
 
 def part_tiles(parts: DataFrame, tile: float) -> DataFrame:
-    """Each part repeated for every tile its bounding box touches."""
-    return parts.select(
+    """Each part repeated for every tile its bounding box touches.
+
+    Each copy keeps only the edges that can matter for a point of its tile:
+    a point lies on an edge, or its ray towards +x crosses one, only when the
+    edge spans the point's latitude and does not lie wholly west of it.  So
+    edges outside the tile's latitude band (widened by a small margin
+    against rounding) or west of the tile are dropped; the membership test
+    stays exact while large polygons are tested edge by edge only locally.
+    """
+    tiled = parts.select(
         "*",
         F.explode(F.sequence(_tile(F.col("pxmin"), tile), _tile(F.col("pxmax"), tile))).alias("tx"),
     ).select(
         "*",
         F.explode(F.sequence(_tile(F.col("pymin"), tile), _tile(F.col("pymax"), tile))).alias("ty"),
     )
+    margin = tile * 1e-6
+    lo_y = F.col("ty") * F.lit(tile) - F.lit(margin)
+    hi_y = (F.col("ty") + 1) * F.lit(tile) + F.lit(margin)
+    lo_x = F.col("tx") * F.lit(tile) - F.lit(margin)
+    local = F.filter(
+        "edges",
+        lambda e: (F.least(e["y1"], e["y2"]) <= hi_y)
+        & (F.greatest(e["y1"], e["y2"]) >= lo_y)
+        & (F.greatest(e["x1"], e["x2"]) >= lo_x),
+    )
+    return tiled.withColumn("edges", local)
 
 
 def region_membership(
