@@ -20,23 +20,23 @@ LEVELS = {"NUTS0": 0, "NUTS1": 1, "NUTS2": 2, "NUTS3": 3}
 Box = tuple[float, float, float, float]  # north, west, south, east
 
 
-class LookupError400(ValueError):
+class QueryRejected(ValueError):
     """A request that names something the lake does not hold."""
 
 
-class UnknownMonth(LookupError400):
+class UnknownMonth(QueryRejected):
     """No stored day falls in the requested month."""
 
 
-class EmptyBox(LookupError400):
+class EmptyBox(QueryRejected):
     """No grid point lies inside the requested box."""
 
 
-class UnknownVariable(LookupError400):
+class UnknownVariable(QueryRejected):
     """The requested variable is not registered."""
 
 
-class NoFacts(LookupError400):
+class NoFacts(QueryRejected):
     """The selection holds no facts."""
 
 
