@@ -78,6 +78,19 @@ def grid_candidates(cubes: dict[str, DataFrame]) -> DataFrame:
     return with_day(out)
 
 
+def restrict_to_keys(candidates: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """Candidates whose ``columns`` equal those of some row of ``keys``.
+
+    Semi-join reduction for lookups: only candidates of requested keys reach
+    the per-key shuffle.  The distinct keys are counted and broadcast below
+    the size limit; beyond it the semi-join shuffles instead.
+    """
+    from gridlake.operators.dimensions import sized_broadcast
+
+    k = keys.select(*columns).dropna().distinct()
+    return candidates.join(sized_broadcast(k, k.count()), columns, "left_semi").select(*candidates.columns)
+
+
 def latest_per_key(candidates: DataFrame, key: list[str]) -> DataFrame:
     """Per key, the value of the greatest src_file, ties broken by latest time.
 

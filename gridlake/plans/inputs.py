@@ -112,6 +112,16 @@ class RawInputs:
         """Stored-form grid facts (latest source wins) of the chosen variables."""
         return fx.grid_facts(self.grid_candidates(variables, **scope))
 
+    def grid_facts_for(self, keys: DataFrame, columns: list[str]) -> DataFrame:
+        """Grid facts of the requested keys only (``columns`` of ``keys``).
+
+        The fact of a key depends only on that key's candidates, so
+        restricting candidates before the per-key resolution gives the same
+        facts while shuffling only what lookups ask for.
+        """
+        cand = fx.restrict_to_keys(self.grid_candidates(), keys, columns)
+        return fx.grid_facts(cand)
+
     def region_candidates(self) -> DataFrame:
         return fx.known_regions(
             fx.region_candidates(self.table("region_cube")), self.table("region_shapes")
@@ -119,3 +129,7 @@ class RawInputs:
 
     def region_facts(self) -> DataFrame:
         return fx.region_facts(self.region_candidates())
+
+    def region_facts_for(self, keys: DataFrame, columns: list[str]) -> DataFrame:
+        """Region facts of the requested keys only."""
+        return fx.region_facts(fx.restrict_to_keys(self.region_candidates(), keys, columns))

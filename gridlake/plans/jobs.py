@@ -210,21 +210,26 @@ def region_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_value_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every grid request in bulk."""
     raw = RawInputs(spark, data_dir)
-    return queries.grid_value_lookup(raw.table("value_requests"), raw.grid_facts())
+    requests = raw.table("value_requests")
+    facts = raw.grid_facts_for(queries.grid_request_keys(requests), fx.GRID_KEY)
+    return queries.grid_value_lookup(requests, facts)
 
 
 def region_value_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every region request in bulk."""
     raw = RawInputs(spark, data_dir)
-    return queries.region_value_lookup(raw.table("value_requests"), raw.region_facts())
+    requests = raw.table("value_requests")
+    facts = raw.region_facts_for(queries.region_request_keys(requests), fx.REGION_KEY)
+    return queries.region_value_lookup(requests, facts)
 
 
 def request_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly 2016-2019 series at every grid request's cell."""
     raw = RawInputs(spark, data_dir)
-    return queries.request_series(
-        raw.table("value_requests"), raw.grid_facts(), raw.var_types(), SERIES_FIRST, SERIES_LAST
-    )
+    requests = raw.table("value_requests")
+    cells = ["var_name", "latitude", "longitude"]
+    facts = raw.grid_facts_for(requests, cells)
+    return queries.request_series(requests, facts, raw.var_types(), SERIES_FIRST, SERIES_LAST)
 
 
 def sort_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:

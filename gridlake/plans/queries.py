@@ -129,6 +129,21 @@ def _request_keys(requests: DataFrame) -> DataFrame:
     )
 
 
+def grid_request_keys(requests: DataFrame) -> DataFrame:
+    """Fact keys that grid requests target: var_name, obs_date (day 1), latitude, longitude."""
+    return requests.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "var_name", date_from_parts(F.col("year"), F.col("month"), F.lit(1)).alias("obs_date"),
+        "latitude", "longitude",
+    )
+
+
+def region_request_keys(requests: DataFrame) -> DataFrame:
+    """Fact keys that region requests target: var_name, obs_date (day 1), nuts_id."""
+    return requests.where(F.col("nuts_id").isNotNull()).select(
+        "var_name", date_from_parts(F.col("year"), F.col("month"), F.lit(1)).alias("obs_date"), "nuts_id"
+    )
+
+
 def grid_value_lookup(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """One answer per grid request: the fact at exact coordinates on day 1.
 
