@@ -61,3 +61,62 @@ def zonal_means(facts: DataFrame, membership: DataFrame) -> DataFrame:
     return j.groupBy("nuts_id", "var_name", "ym").agg(
         F.count(F.lit(1)).alias("n_cells"), F.avg("value").alias("mean_value")
     )
+
+
+def season_length(facts: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Per cell and year: months with a value, months at or above ``threshold``.
+
+    ``facts`` are month-start facts of one variable (e.g. R0, where 1 marks
+    sustained transmission).  first_month and last_month bound the months at
+    or above the threshold (NULL when there are none).  Columns: latitude,
+    longitude, year, n_months, season_months, first_month, last_month.
+    """
+    hot = F.col("value") >= F.lit(threshold)
+    month = F.month("obs_date")
+    return facts.groupBy("latitude", "longitude", F.year("obs_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_months"),
+        F.count_if(hot).alias("season_months"),
+        F.min(F.when(hot, month)).alias("first_month"),
+        F.max(F.when(hot, month)).alias("last_month"),
+    )
+
+
+def monthly_anomalies(facts: DataFrame) -> DataFrame:
+    """Each month-start fact against its cell's mean for the same calendar month.
+
+    The climatology is a grouped mean per (cell, calendar month), joined back
+    on that key; both sides are partitioned by the same cell key, so the
+    join needs no further shuffle of the facts.  Columns: latitude,
+    longitude, ym, value, climatology, anomaly.
+    """
+    keyed = facts.withColumn("_moy", F.month("obs_date"))
+    clim = keyed.groupBy("latitude", "longitude", "_moy").agg(F.avg("value").alias("climatology"))
+    return keyed.join(clim, ["latitude", "longitude", "_moy"]).select(
+        "latitude",
+        "longitude",
+        "ym",
+        "value",
+        "climatology",
+        (F.col("value") - F.col("climatology")).alias("anomaly"),
+    )
+
+
+def rollup_check(facts: DataFrame) -> DataFrame:
+    """Each parent region's value against the mean of its direct children.
+
+    ``facts`` have nuts_id, ym, value (one per region and month).  A child
+    is a code one character longer that starts with the parent's code; the
+    parent key is derived from the child's code, so the pairing is an
+    equi-join and never compares all regions with each other.  Columns:
+    nuts_id, ym, value, children_mean, n_children, diff.
+    """
+    child = facts.where(F.length("nuts_id") > 2).select(
+        F.expr("substring(nuts_id, 1, length(nuts_id) - 1)").alias("nuts_id"), "ym", F.col("value").alias("cv")
+    )
+    kids = child.groupBy("nuts_id", "ym").agg(
+        F.avg("cv").alias("children_mean"), F.count(F.lit(1)).alias("n_children")
+    )
+    return facts.select("nuts_id", "ym", "value").join(kids, ["nuts_id", "ym"]).select(
+        "nuts_id", "ym", "value", "children_mean", "n_children",
+        (F.col("value") - F.col("children_mean")).alias("diff"),
+    )

@@ -565,6 +565,25 @@ def risk_area_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.connected_areas(q)
 
 
+def transmission_season_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell and year, how many months R0 reaches 1 (the transmission season)."""
+    raw = RawInputs(spark, data_dir)
+    return stats.season_length(stats.month_start_facts(raw.grid_facts(["R0"])), 1.0)
+
+
+def t2m_monthly_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly t2m of every cell against its own mean for that calendar month."""
+    raw = RawInputs(spark, data_dir)
+    return stats.monthly_anomalies(stats.month_start_facts(raw.grid_facts(["t2m"])))
+
+
+def region_rollup_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered regional R0 of each parent code against the mean of its children."""
+    raw = RawInputs(spark, data_dir)
+    r0 = stats.month_start_facts(raw.region_facts().where(F.col("var_name") == "R0"))
+    return stats.rollup_check(r0)
+
+
 # ---- publishing ------------------------------------------------------------------------
 
 

@@ -592,6 +592,28 @@ UNION ALL
 SELECT NUTS_ID, 'country_mismatch' FROM region_shapes
 WHERE CNTR_CODE IS NULL OR CNTR_CODE <> substr(NUTS_ID, 1, 2)"""
 
+TRANSMISSION_SEASON_LENGTH = "WITH " + GRID_FACTS + """
+SELECT latitude, longitude, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS n_months,
+       count(*) FILTER (WHERE value >= 1) AS season_months,
+       CAST(min(month(obs_date)) FILTER (WHERE value >= 1) AS INTEGER) AS first_month,
+       CAST(max(month(obs_date)) FILTER (WHERE value >= 1) AS INTEGER) AS last_month
+FROM grid_facts WHERE var_name = 'R0' AND day(obs_date) = 1
+GROUP BY latitude, longitude, year(obs_date)"""
+
+T2M_MONTHLY_ANOMALIES = "WITH " + GRID_FACTS + """,
+t AS (SELECT *, month(obs_date) AS moy FROM grid_facts WHERE var_name = 't2m' AND day(obs_date) = 1),
+clim AS (SELECT latitude, longitude, moy, avg(value) AS climatology FROM t GROUP BY ALL)
+SELECT t.latitude, t.longitude, t.ym, t.value, c.climatology, t.value - c.climatology AS anomaly
+FROM t JOIN clim c USING (latitude, longitude, moy)"""
+
+REGION_ROLLUP_CHECK = "WITH " + REGION_FACTS + """,
+r AS (SELECT nuts_id, ym, value FROM region_facts WHERE var_name = 'R0' AND day(obs_date) = 1),
+kids AS (
+  SELECT substr(nuts_id, 1, length(nuts_id) - 1) AS parent, ym, avg(value) AS children_mean, count(*) AS n_children
+  FROM r WHERE length(nuts_id) > 2 GROUP BY ALL)
+SELECT r.nuts_id, r.ym, r.value, k.children_mean, k.n_children, r.value - k.children_mean AS diff
+FROM r JOIN kids k ON k.parent = r.nuts_id AND k.ym = r.ym"""
+
 # job name -> SQL of its result
 BY_JOB: dict[str, str] = {
     "ingest_manifest": INGEST_MANIFEST,
@@ -657,6 +679,9 @@ BY_JOB: dict[str, str] = {
     "merge_corrections": MERGE_CORRECTIONS,
     "region_hierarchy_check": REGION_HIERARCHY_CHECK,
     "stream_value_lookups": STREAM_VALUE_LOOKUPS,
+    "transmission_season_length": TRANSMISSION_SEASON_LENGTH,
+    "t2m_monthly_anomalies": T2M_MONTHLY_ANOMALIES,
+    "region_rollup_check": REGION_ROLLUP_CHECK,
 }
 
 # jobs whose row order is part of the result

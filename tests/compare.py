@@ -69,6 +69,32 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), [tuple(norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    """Same rows up to a relative float tolerance (sums in another order)."""
+    if len(got) != len(expected):
+        return False
+    def key(r):
+        return repr(_coarse(r))
+
+    return all(_close(a, b) for a, b in zip(sorted(got, key=key), sorted(expected, key=key)))
+
+
 def diff(spark_df, con, sql: str, ordered: bool = False, limit: int = 5) -> str | None:
     """None when both give the same rows (and order, if asked), else a short report."""
     cols, expected = duck_rows(con, sql)
@@ -81,7 +107,7 @@ def diff(spark_df, con, sql: str, ordered: bool = False, limit: int = 5) -> str
             return f"order/rows differ at {first}: {len(got)} vs {len(expected)} rows"
         return None
     cg, ce = Counter(got), Counter(expected)
-    if cg == ce:
+    if cg == ce or _close_rows(got, expected):
         return None
     extra = list((cg - ce).elements())[:limit]
     missing = list((ce - cg).elements())[:limit]
