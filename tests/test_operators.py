@@ -174,3 +174,14 @@ def test_point_text_is_plain_decimal(spark):
     df = spark.createDataFrame([(1e-7, 45.0), (-25.0, 0.0001), (12345678.5, -0.5)], "lon double, lat double")
     got = [r[0] for r in df.select(point_ewkt(F.col("lon"), F.col("lat"))).collect()]
     assert got == ["SRID=4326;POINT(0.0000001 45.0)", "SRID=4326;POINT(-25.0 0.0001)", "SRID=4326;POINT(12345678.5 -0.5)"]
+
+
+def test_time_parts_rejects_text_and_numbers(spark):
+    from gridlake.functions.timeparts import time_parts
+
+    ts = spark.createDataFrame([(dt.datetime(2019, 1, 1, 12, 30, 15),)], "time timestamp_ntz")
+    assert tuple(time_parts(ts).first())[1:] == (2019, 1, 1, 12, 30, 15)
+    for bad in ("time string", "time long"):
+        df = spark.createDataFrame([("2019-01-01",) if "string" in bad else (1,)], bad)
+        with pytest.raises(ValueError):
+            time_parts(df)
