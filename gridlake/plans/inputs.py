@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,26 @@ class RawInputs:
             self.table("population_cube"),
         )
 
+    def month_days(self, year: int, month: int) -> DataFrame:
+        """The stored days of one month only, as time_points rows without ids.
+
+        Day checks of a single month (map queries) need no ids, so the cube
+        scans are restricted to the month and its time filter reaches the
+        Parquet reader instead of scanning every time stamp of the lake.
+        """
+        lo = dt.datetime(year, month, 1)
+        hi = dt.datetime(year + month // 12, month % 12 + 1, 1)
+        in_month = (F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi))
+        days = dims.day_axis(
+            [self.table(n).where(in_month) for n in ("climate_cube", "r0_cube", "region_cube")],
+            self.table("population_cube"),
+        ).where(F.col("obs_date").between(lo.date(), (hi - dt.timedelta(days=1)).date()))
+        d = F.col("obs_date")
+        return days.select(
+            F.lit(None).cast("int").alias("id"), d, F.year(d).alias("year"), F.month(d).alias("month"),
+            F.dayofmonth(d).alias("day"),
+        )
+
     @cached_property
     def time_points(self) -> DataFrame:
         return dims.time_points(self.days()).cache()

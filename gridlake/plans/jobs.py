@@ -197,14 +197,18 @@ def grid_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawInputs(spark, data_dir)
     facts = raw.grid_facts(["t2m"], box=MAP_BOX, time_range=_month_range(2017, 6))
     return queries.grid_map(
-        facts, raw.time_points, raw.grid_points(), raw.var_types(), 2017, 6, MAP_BOX, "t2m"
+        facts, raw.month_days(2017, 6), raw.grid_points(), raw.var_types(), 2017, 6, MAP_BOX, "t2m"
     )
 
 
 def region_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """R0 per NUTS2 region in August 2017."""
     raw = RawInputs(spark, data_dir)
-    return queries.region_map(raw.region_facts(), raw.time_points, raw.var_types(), 2017, 8, "R0", "NUTS2")
+    first, end = _month_range(2017, 8)
+    in_month = (F.col("time") >= F.lit(first)) & (F.col("time") < F.lit(end))
+    facts = fx.region_facts(fx.known_regions(
+        fx.region_candidates(raw.table("region_cube").where(in_month)), raw.table("region_shapes")))
+    return queries.region_map(facts, raw.month_days(2017, 8), raw.var_types(), 2017, 8, "R0", "NUTS2")
 
 
 def grid_value_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
