@@ -173,10 +173,13 @@ def merge_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     cand = raw.grid_candidates(["t2m", "tp", "R0"])
     key = ["var_name", "ym", "obs_date", "latitude", "longitude"]
-    first_file = cand.groupBy(*key).agg(F.min("src_file").alias("src_file"))
-    original = cand.join(first_file, key + ["src_file"], "left_semi")
+    # a key's first file is its original delivery; rows of later files re-deliver it
+    first_file = cand.groupBy(*key).agg(F.min("src_file").alias("_first"))
+    tagged = cand.join(first_file, key)
+    original = tagged.where(F.col("src_file") == F.col("_first")).drop("_first")
+    late = tagged.where(F.col("src_file") > F.col("_first")).drop("_first")
     lake.append("grid_values", fx.grid_facts(original))
-    changes = lake.merge_grid_facts(fx.grid_facts(cand))
+    changes = lake.merge_grid_facts(fx.grid_facts(late))
     return changes.select("var_name", "obs_date", "latitude", "longitude", "old_value", "new_value")
 
 

@@ -61,19 +61,34 @@ class FactMerger:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a fresh staging folder beside the table; read it back."""
+        stage = f"{self.path.rsplit('/', 1)[0]}/_staging/{uuid.uuid4().hex[:12]}"
+        df.write.parquet(stage)
+        return self.spark.read.schema(self.schema).parquet(stage)
+
     def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of winner rows; repeated calls with it change nothing."""
+        """Merge one batch of candidate rows; repeated calls with it change nothing.
+
+        The batch may hold several rows per key (repeats, corrections).  Its
+        winners are resolved once (combined on each task before the shuffle)
+        and staged, so the micro-batch's input is read a single time.  Only
+        the partitions it touches are then merged with the stored rows and
+        rewritten, through a second staging copy because a job may not
+        overwrite the files it reads.
+        """
         cols = [f.name for f in self.schema]
-        batch = batch.select(*cols)
-        touched = batch.select(*self.partitions).distinct()
-        stored = self.read().join(F.broadcast(touched), self.partitions, "left_semi")
         # columns that depend on the key alone (like ym) ride along with it
         extra = [c for c in cols if c not in self.key and c not in ("value", "src_file", "time")]
-        merged = _winners(stored.unionByName(batch), self.key, extra)
-        stage = f"{self.path.rsplit('/', 1)[0]}/_staging/{uuid.uuid4().hex[:12]}"
-        merged.select(*cols).write.parquet(stage)
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        new = self._stage(_winners(batch.select(*cols), self.key, extra).select(*cols))
+        # one row per (variable, month) or variable: bounded by the calendar
+        touched = new.select(*self.partitions).distinct()
+        stored = self.read().join(F.broadcast(touched), self.partitions, "left_semi")
+        merged = self._stage(_winners(stored.unionByName(new), self.key, extra).select(*cols))
+        laid_out = merged.hint("rebalance", *self.partitions).sortWithinPartitions(
+            *self.partitions, *[c for c in self.key if c not in self.partitions]
+        )
+        laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             *self.partitions
         ).parquet(self.path)
 
@@ -92,7 +107,7 @@ def run_grid_ingest(
     grid_cube: DataFrame,
     lake_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
 ) -> FactMerger:
     """Ingest every available cube file; restartable from ``checkpoint_dir``.
 
@@ -106,8 +121,7 @@ def run_grid_ingest(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        cand = grid_batch_candidates(batch, lat_axis, lon_axis)
-        merger.merge(_winners(cand, fx.GRID_KEY, ["ym"]))
+        merger.merge(grid_batch_candidates(batch, lat_axis, lon_axis))
 
     stream = (
         spark.readStream.schema(GRID_STREAM_INPUT)
@@ -130,7 +144,7 @@ def run_region_ingest(
     region_shapes: DataFrame,
     lake_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
 ) -> FactMerger:
     """Ingest regional cube files; rows with unknown codes go to a quarantine table."""
     codes = region_shapes.select(F.col("NUTS_ID").alias("nuts_id")).cache()
@@ -144,8 +158,7 @@ def run_region_ingest(
         unknown = batch.join(codes.withColumnRenamed("nuts_id", "NUTS_ID"), "NUTS_ID", "left_anti")
         # one folder per batch id: a replayed batch overwrites its own rows
         unknown.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        known = cand.join(codes, "nuts_id", "left_semi")
-        merger.merge(_winners(known, fx.REGION_KEY, ["ym"]))
+        merger.merge(cand.join(codes, "nuts_id", "left_semi"))
 
     stream = (
         spark.readStream.schema(schemas.INPUTS["region_cube"])
