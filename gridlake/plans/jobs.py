@@ -173,13 +173,20 @@ def merge_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     cand = raw.grid_candidates(["t2m", "tp", "R0"])
     key = ["var_name", "ym", "obs_date", "latitude", "longitude"]
-    # a key's first file is its original delivery; rows of later files re-deliver it
-    first_file = cand.groupBy(*key).agg(F.min("src_file").alias("_first"))
-    tagged = cand.join(first_file, key)
-    original = tagged.where(F.col("src_file") == F.col("_first")).drop("_first")
-    late = tagged.where(F.col("src_file") > F.col("_first")).drop("_first")
-    lake.append("grid_values", fx.grid_facts(original))
-    changes = lake.merge_grid_facts(fx.grid_facts(late))
+    # one pass: a key's original delivery is its least file (latest stamp within
+    # it), its re-delivery the greatest file (latest stamp within it)
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', time)")
+    per_key = lake.stage(
+        cand.groupBy(*key).agg(
+            F.min_by("value", F.struct("src_file", (-micros).alias("t"))).alias("original"),
+            F.max_by("value", F.struct("src_file", "time")).alias("latest"),
+            (F.min("src_file") != F.max("src_file")).alias("redelivered"),
+        ),
+        "deliveries",
+    )
+    lake.append("grid_values", per_key.select(*key, F.col("original").alias("value")))
+    late = per_key.where("redelivered").select(*key, F.col("latest").alias("value"))
+    changes = lake.merge_grid_facts(late)
     return changes.select("var_name", "obs_date", "latitude", "longitude", "old_value", "new_value")
 
 

@@ -144,16 +144,25 @@ class Lake:
 
         Filters on partition columns prune folders; the select only restores
         the declared order (partition columns come last in a file scan).
+        A table that was never written reads as empty.
         """
         schema = schemas.STORED[table]
-        df = self.spark.read.schema(schema).parquet(self.path(table))
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path(table))
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            df = self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema])
 
     def exists(self, table: str) -> bool:
+        """Whether ``table`` has been written (an empty write counts)."""
         try:
-            self.spark.read.schema(schemas.STORED[table]).parquet(self.path(table)).limit(0).collect()
+            self.spark.read.schema(schemas.STORED[table]).parquet(self.path(table))
             return True
-        except AnalysisException:
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
             return False
 
     def counts(self, tables: list[str] | None = None) -> DataFrame:
@@ -190,9 +199,13 @@ class Lake:
         self._writer(table, df).mode(mode).parquet(self.path(table))
 
     def init_tables(self, replace: bool = False) -> None:
-        """Create missing tables empty; with ``replace``, empty all of them."""
+        """Make the six tables usable; with ``replace``, empty the existing ones.
+
+        A table never written reads as empty, so a new lake needs no writes;
+        replacing overwrites each existing table with no rows.
+        """
         for t, schema in schemas.STORED.items():
-            if replace or not self.exists(t):
+            if replace and self.exists(t):
                 self._write(t, self.spark.createDataFrame([], schema), "overwrite")
 
     def replace(self, table: str, df: DataFrame) -> None:
