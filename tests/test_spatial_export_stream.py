@@ -141,3 +141,26 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, scratch_dir):
     merger = run_grid_ingest(spark, pattern, grid, lake, ckpt)  # nothing new: no change
     got = sorted((r["var_name"], r["longitude"], r["value"]) for r in merger.read().collect())
     assert got == [("R0", 0.0, 0.7), ("t2m", 0.0, 1.5), ("tp", 0.0, 0.0), ("tp", 5.0, 2.0)]
+
+
+def test_stream_lookups_answer_each_request_once_across_restarts(spark, scratch_dir):
+    from gridlake.plans.lake import Lake
+    from gridlake.streaming.lookups import run_lookups
+
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"))
+    d = dt.date(2017, 6, 1)
+    lake.append("grid_values", spark.createDataFrame([("t2m", 201706, d, 45.0, 5.0, 3.0)], schemas.GRID_VALUES))
+    lake.append("region_values", spark.createDataFrame([("R0", 201706, d, "QA1", 0.5)], schemas.REGION_VALUES))
+    req_schema = schemas.INPUTS["value_requests"]
+    src = os.path.join(scratch_dir, "requests")
+    out, ckpt = os.path.join(scratch_dir, "answers"), os.path.join(scratch_dir, "ckpt")
+    pattern = os.path.join(src, "*")
+    spark.createDataFrame([(1, "t2m", 45.0, 5.0, None, 2017, 6, 20), (2, "t2m", 45.0, 5.0, None, 2017, 6, 20)],
+                          req_schema).coalesce(1).write.parquet(os.path.join(src, "a"))
+    run_lookups(spark, pattern, lake, out, ckpt)
+    spark.createDataFrame([(3, "R0", None, None, "QA1", 2017, 6, 1), (4, None, None, None, None, 2017, 6, 1),
+                           (5, "R0", None, None, "qa1", 2017, 6, 1)], req_schema).coalesce(1).write.parquet(os.path.join(src, "b"))
+    run_lookups(spark, pattern, lake, out, ckpt)
+    got = sorted(tuple(r) for r in run_lookups(spark, pattern, lake, out, ckpt).collect())
+    assert got == [(1, "grid", 3.0, True), (2, "grid", 3.0, True), (3, "region", 0.5, True),
+                   (4, "region", None, False), (5, "region", None, False)]
