@@ -160,7 +160,7 @@ def flatten_variables(manifest: DataFrame) -> DataFrame:
     """
     return manifest.select(
         "entry_id",
-        F.col("var_name")[0]["type"].alias("first_type"),
+        F.try_element_at(F.col("var_name"), F.lit(1))["type"].alias("first_type"),
         F.posexplode("var_name").alias("pos", "v"),
     ).select("entry_id", "pos", "first_type", "v.*")
 

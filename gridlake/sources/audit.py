@@ -13,7 +13,8 @@ def expected_paths(manifest: DataFrame) -> DataFrame:
 
     A NULL level means the bronze folder.  Columns: entry_id, path, filehash.
     """
-    level = F.coalesce(F.col("var_name")[0]["level"], F.lit(DEFAULT_LEVEL))
+    first = F.try_element_at(F.col("var_name"), F.lit(1))  # NULL for an empty list
+    level = F.coalesce(first["level"], F.lit(DEFAULT_LEVEL))
     return manifest.select(
         "entry_id", F.concat(level, F.lit("/"), F.col("filename")).alias("path"), "filehash"
     )
