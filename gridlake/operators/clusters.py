@@ -50,6 +50,11 @@ def run_links(runs: DataFrame) -> DataFrame:
     ).where(F.col("src") != F.col("dst"))
 
 
+def _label_sum(labels: DataFrame):
+    """Exact sum of all labels (decimal, so it cannot overflow)."""
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def propagate_min_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component.
 
@@ -58,6 +63,7 @@ def propagate_min_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     links = links.checkpoint()
     labels = nodes.select("ym", "node", F.col("node").alias("label")).checkpoint()
+    previous = _label_sum(labels)
     for _ in range(MAX_ROUNDS):
         from_nb = (
             links.join(labels.select("ym", F.col("node").alias("src"), "label"), ["ym", "src"])
@@ -73,16 +79,13 @@ def propagate_min_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
             ["ym", "label"],
             "left",
         ).select("ym", "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        new = jumped.checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), ["ym", "node"])
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
+        labels = jumped.checkpoint()
+        # labels never grow and the nodes stay the same, so an unchanged sum
+        # means no label changed: one aggregate instead of a join per round
+        current = _label_sum(labels)
+        if current == previous:
             return labels
+        previous = current
     raise RuntimeError(f"labels did not converge in {MAX_ROUNDS} rounds")
 
 
