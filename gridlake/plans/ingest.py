@@ -24,7 +24,7 @@ from gridlake.operators.filters import UnknownVariable
 from gridlake.operators.quality import unknown_region_codes
 from gridlake.operators.temporal import yearly_to_monthly
 from gridlake.plans.inputs import RawInputs
-from gridlake.plans.lake import Lake, LoadRejected
+from gridlake.plans.lake import Lake, LoadRejected, region_violations, regions_from_shapes
 from gridlake.sources.audit import audit_source_files
 
 
@@ -207,25 +207,41 @@ def validation_counts(raw: RawInputs) -> DataFrame:
 def ingest_manifest(lake: Lake, raw: RawInputs) -> LoadReport:
     """Rebuild the whole lake from the raw inputs the manifest declares.
 
-    Steps: audit every declared file; validate regions and variables; replace
-    all six tables; load regions (cascade empties regional facts), variables,
-    grid points, days, grid facts and regional facts.  Returns the table
-    counts, drop counts and the audit.
+    Every check runs before the first write, so a rejected rebuild leaves
+    the lake as it was: variables need a name and a unit, every gridded
+    variable must be declared, region codes must be present and unique with
+    a geometry.  Keys of the facts are unique by construction (one winner
+    per key) and references hold by construction (facts are restricted to
+    grid cells and known codes; days come from the same cubes).  Then: audit
+    every declared file; replace all six tables; load regions, variables,
+    grid points, days, grid facts and regional facts.  Re-running after a
+    failure redoes the rebuild from scratch.  Returns the table counts, drop
+    counts, the conflicting keys' location and the audit.
     """
     spark = raw.spark
     manifest = raw.table("source_manifest")
-    audit = audit_source_files(manifest, raw.table("lake_files"))
-    audit_path = f"{lake.root}/_reports/audit"
-    audit.write.mode("overwrite").parquet(audit_path)
-    audit = spark.read.parquet(audit_path)
 
-    # validate before any table is replaced
     vt = dims.loadable_variables(manifest).cache()
     if vt.where(F.col("unit").isNull() | F.col("name").isNull()).limit(1).count() > 0:
         raise LoadRejected("variables without a name or unit")
+    declared = {r["name"] for r in vt.select("name").collect()}
+    undeclared = sorted(
+        v for cols in raw.cubes_for(None).values() for v in cols.values() if v not in declared
+    )
+    if undeclared:
+        raise UnknownVariable(f"variables {undeclared} are not declared in the manifest")
+    shapes = raw.table("region_shapes")
+    bad_regions = region_violations(regions_from_shapes(shapes))
+    if bad_regions.limit(1).count() > 0:
+        raise LoadRejected("region shapes have NULL or repeated codes", bad_regions)
+
+    audit = audit_source_files(manifest, raw.table("lake_files"))
+    audit_path = f"{lake.root}/_reports/audit"
+    audit.write.mode("overwrite").parquet(audit_path)
+    audit = spark.read.parquet(audit_path)
 
     lake.init_tables(replace=True)
-    lake.load_regions(raw.table("region_shapes"))
+    lake.load_regions(shapes)
     lake.append("var_types", vt)
     lake.append("grid_points", raw.grid_points())
     lake.append("time_points", raw.time_points)

@@ -103,3 +103,23 @@ def test_partitioned_table_layout(spark, scratch_dir):
     assert lats == sorted(lats)
     plan = lake.read("grid_values").where((F.col("var_name") == "t2m") & (F.col("ym") == 201701))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "ym" in plan
+
+
+def test_rejected_rebuild_leaves_the_lake_as_it_was(spark, sf_small, scratch_dir):
+    from gridlake.plans.ingest import ingest_manifest
+    from gridlake.plans.inputs import RawInputs
+
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"))
+    before = {r["table_name"]: r["row_count"] for r in ingest_manifest(lake, RawInputs(spark, sf_small)).counts.collect()}
+    assert before["grid_values"] > 0 and before["regions"] > 0
+    # the same inputs, but one region code delivered twice
+    bad = os.path.join(scratch_dir, "bad_inputs")
+    for name in schemas.INPUTS:
+        df = spark.read.schema(schemas.INPUTS[name]).parquet(os.path.join(sf_small, f"{name}.parquet"))
+        if name == "region_shapes":
+            df = df.unionByName(df.limit(1))
+        df.coalesce(1).write.parquet(os.path.join(bad, f"{name}.parquet"))
+    with pytest.raises(LoadRejected):
+        ingest_manifest(lake, RawInputs(spark, bad))
+    after = {t: lake.read(t).count() for t in before}
+    assert after == before
