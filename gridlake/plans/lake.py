@@ -83,12 +83,14 @@ def region_violations(regions: DataFrame) -> DataFrame:
 
 
 def fact_violations(
-    batch: DataFrame, grid_points: DataFrame, time_points: DataFrame
+    batch: DataFrame, grid_points: DataFrame, time_points: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
     """Why a batch of grid facts may not be appended.
 
     * ``duplicate``: a key (var_name, obs_date, latitude, longitude) held by
       two or more batch rows;
+    * ``stored_duplicate``: a batch key already stored (only the stored
+      partitions the batch touches are read);
     * ``orphan_point``: a distinct cell that is no grid point;
     * ``orphan_time``: a distinct day that is not stored.
 
@@ -122,7 +124,19 @@ def fact_violations(
         F.lit(None).cast("double").alias("longitude"),
         "n",
     )
-    return dup.unionByName(orphan_cells).unionByName(orphan_days)
+    out = dup.unionByName(orphan_cells).unionByName(orphan_days)
+    if stored is not None:
+        # one row per (variable, month) of the batch: bounded by the calendar
+        touched = batch.select("var_name", "ym").distinct()
+        existing = stored.join(F.broadcast(touched), ["var_name", "ym"], "left_semi").select(*GRID_KEY)
+        clash = (
+            batch.groupBy(*GRID_KEY)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .join(existing, GRID_KEY, "left_semi")
+            .select(F.lit("stored_duplicate").alias("kind"), *GRID_KEY, "n")
+        )
+        out = out.unionByName(clash)
+    return out
 
 
 class Lake:
@@ -294,7 +308,8 @@ class Lake:
         if batch.limit(1).count() == 0:
             return self.spark.createDataFrame([], schemas.VIOLATIONS)
         violations = self.stage(
-            fact_violations(batch, self.read("grid_points"), self.read("time_points")), "violations"
+            fact_violations(batch, self.read("grid_points"), self.read("time_points"), self.read("grid_values")),
+            "violations",
         )
         if violations.limit(1).count() == 0:
             self.append("grid_values", batch)

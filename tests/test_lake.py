@@ -123,3 +123,12 @@ def test_rejected_rebuild_leaves_the_lake_as_it_was(spark, sf_small, scratch_dir
         ingest_manifest(lake, RawInputs(spark, bad))
     after = {t: lake.read(t).count() for t in before}
     assert after == before
+
+
+def test_the_same_batch_twice_is_rejected_the_second_time(spark, scratch_dir):
+    lake = _lake(spark, scratch_dir)
+    batch = _facts(spark, [("t2m", 201701, D1, 40.0, 0.0, 1.0), ("tp", 201701, D1, 40.0, 5.0, 0.0)])
+    assert lake.append_checked(batch).count() == 0
+    again = lake.append_checked(batch).collect()
+    assert sorted((r["kind"], r["var_name"]) for r in again) == [("stored_duplicate", "t2m"), ("stored_duplicate", "tp")]
+    assert lake.read("grid_values").count() == 2

@@ -164,3 +164,15 @@ def test_stream_lookups_answer_each_request_once_across_restarts(spark, scratch_
     got = sorted(tuple(r) for r in run_lookups(spark, pattern, lake, out, ckpt).collect())
     assert got == [(1, "grid", 3.0, True), (2, "grid", 3.0, True), (3, "region", 0.5, True),
                    (4, "region", None, False), (5, "region", None, False)]
+
+
+def test_hyphenated_variable_survives_export_and_read_back(spark, scratch_dir):
+    lat = spark.createDataFrame([(40.0, 0)], "latitude double, lat_pos int")
+    lon = spark.createDataFrame([(0.0, 0)], "longitude double, lon_pos int")
+    d = dt.date(2018, 1, 1)
+    tp = spark.createDataFrame([(1, d, 2018, 1, 1)], schemas.TIME_POINTS)
+    vt = spark.createDataFrame([(1, "total-population", "persons", "people per cell")], schemas.VAR_TYPES)
+    facts = spark.createDataFrame([("total-population", 201801, d, 40.0, 0.0, 1234.0)], schemas.GRID_VALUES)
+    back = publish.export_cube(spark, facts, tp, lat, lon, vt, (2018, 1), None, None, None, os.path.join(scratch_dir, "x"))
+    assert back.columns == ["time", "latitude", "longitude", "total-population"]
+    assert [tuple(r) for r in back.collect()] == [(d, 40.0, 0.0, 1234.0)]
