@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake import schemas
-from gridlake.operators import dimensions as dims
 from gridlake.operators import spatial
 from gridlake.plans import publish
 from gridlake.streaming.ingest import run_grid_ingest
