@@ -29,7 +29,7 @@ from gridlake.operators import filters as flt
 from gridlake.plans import publish, queries
 from gridlake.plans.inputs import RawInputs
 from gridlake.plans.lake import Lake, project_region_attrs, regions_from_shapes
-from gridlake.session import new_run_dir
+from gridlake.session import new_run_dir, shared_dir
 from gridlake.sources import audit, cubes
 
 MAP_BOX = (50.0, 5.0, 45.0, 12.0)  # north, west, south, east
@@ -570,6 +570,7 @@ def approx_distinct_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_area_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas with R0 >= 1, per month."""
+    shared_dir(spark)  # the labelling rounds checkpoint into the shared folder
     raw = RawInputs(spark, data_dir)
     facts = stats.month_start_facts(raw.grid_facts(["R0"])).where(F.col("value") >= 1)
     cells = raw.grid_cells()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,15 +13,26 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables (lakes built from raw inputs, stream
     checkpoints, lineage cuts) put them here, because every executor of a
-    cluster can reach it.  A local temporary folder would not survive the
-    loss of the machine that wrote it.
+    cluster can reach it.  The folder also becomes the checkpoint folder of
+    ``DataFrame.checkpoint``.  A session on a single machine (a ``local``
+    master, where every task shares one disk) without the setting gets a
+    private folder of its own; a cluster session without it is an error,
+    since a machine-local folder would not survive the loss of its machine.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach (for example an object-store or HDFS prefix)"
-        )
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridlake-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every "
+                "executor can reach (for example an object-store or HDFS prefix)"
+            )
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
