@@ -175,3 +175,17 @@ def test_hyphenated_variable_survives_export_and_read_back(spark, scratch_dir):
     back = publish.export_cube(spark, facts, tp, lat, lon, vt, (2018, 1), None, None, None, os.path.join(scratch_dir, "x"))
     assert back.columns == ["time", "latitude", "longitude", "total-population"]
     assert [tuple(r) for r in back.collect()] == [(d, 40.0, 0.0, 1234.0)]
+
+
+def test_tiled_grid_maps_split_each_map_without_losing_cells(spark):
+    import json
+
+    d = dt.date(2017, 1, 1)
+    rows = [("t2m", 201701, d, float(la), float(lo), float(la * 100 + lo)) for la in range(4) for lo in range(4)]
+    facts = spark.createDataFrame(rows, schemas.GRID_VALUES)
+    whole = publish.publish_grid_maps(facts).collect()
+    tiles = publish.publish_grid_maps(facts, tile_degrees=2.0).collect()
+    assert len(whole) == 1 and len(tiles) == 4
+    cells = sorted(tuple(c) for t in tiles for c in json.loads(t["payload"])["result"]["latitude, longitude, var_value"])
+    assert cells == sorted(tuple(c) for c in json.loads(whole[0]["payload"])["result"]["latitude, longitude, var_value"])
+    assert sum(t["n_cells"] for t in tiles) == whole[0]["n_cells"] == 16
