@@ -11,12 +11,19 @@ import json
 import math
 from collections import defaultdict
 
+import pytest
 from compare import duck_connection
+from conftest import data_dir
 from jobs_index import job
 
 from gridlake.plans.oracle_sql import AXES, GRID_FACTS, REGION_FACTS
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request) -> str:
+    return data_dir(request.param)
+
+
 def _facts(con, where: str = "true"):
     sql = "WITH " + GRID_FACTS + f" SELECT var_name, ym, obs_date, latitude, longitude, value FROM grid_facts WHERE {where}"
     return con.sql(sql).fetchall()
@@ -28,8 +35,8 @@ def _same_float(a: float, b: float) -> bool:
     return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
 
 
-def test_publish_grid_maps(spark, sf_medium):
-    con = duck_connection(sf_medium)
+def test_publish_grid_maps(spark, folder):
+    con = duck_connection(folder)
     by_group = defaultdict(list)
     for var_name, ym, day, lat, lon, value in _facts(con):
         by_group[(var_name, ym)].append((day, lat, lon, value))
@@ -37,7 +44,7 @@ def test_publish_grid_maps(spark, sf_medium):
     for key, rows in by_group.items():
         first = min(r[0] for r in rows)
         expected[key] = sorted((lat, lon, v) for d, lat, lon, v in rows if d == first)
-    got = job("publish_grid_maps")(spark, sf_medium).collect()
+    got = job("publish_grid_maps")(spark, folder).collect()
     assert len(got) == len(expected)
     for r in got:
         cells = json.loads(r["payload"])["result"]["latitude, longitude, var_value"]
@@ -48,8 +55,8 @@ def test_publish_grid_maps(spark, sf_medium):
             assert _same_float(float(v), ev)
 
 
-def test_publish_region_maps(spark, sf_medium):
-    con = duck_connection(sf_medium)
+def test_publish_region_maps(spark, folder):
+    con = duck_connection(folder)
     rows = con.sql("WITH " + REGION_FACTS + " SELECT var_name, ym, obs_date, nuts_id, value FROM region_facts").fetchall()
     first = {}
     for var_name, ym, day, code, value in rows:
@@ -58,7 +65,7 @@ def test_publish_region_maps(spark, sf_medium):
     for var_name, ym, day, code, value in rows:
         if day == first[(var_name, ym)]:
             expected[(var_name, ym, len(code) - 2)][code] = value
-    got = job("publish_region_maps")(spark, sf_medium).collect()
+    got = job("publish_region_maps")(spark, folder).collect()
     assert len(got) == len(expected)
     for r in got:
         payload = r["payload"]
@@ -70,12 +77,12 @@ def test_publish_region_maps(spark, sf_medium):
             assert _same_float(float(value), want[code])
 
 
-def test_approx_r0_quantiles_within_rank_error(spark, sf_medium):
-    con = duck_connection(sf_medium)
+def test_approx_r0_quantiles_within_rank_error(spark, folder):
+    con = duck_connection(folder)
     values = defaultdict(list)
     for _, ym, day, _, _, v in _facts(con, "var_name = 'R0' AND day(obs_date) = 1"):
         values[ym].append(v)
-    got = job("approx_r0_quantiles")(spark, sf_medium).collect()
+    got = job("approx_r0_quantiles")(spark, folder).collect()
     assert {r["ym"] for r in got} == set(values)
     for r in got:
         vals = sorted(values[r["ym"]])
@@ -88,14 +95,14 @@ def test_approx_r0_quantiles_within_rank_error(spark, sf_medium):
             assert min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1e-9
 
 
-def test_approx_distinct_cells_within_two_percent(spark, sf_medium):
-    con = duck_connection(sf_medium)
+def test_approx_distinct_cells_within_two_percent(spark, folder):
+    con = duck_connection(folder)
     exact = dict(
         con.sql(
             "WITH " + GRID_FACTS + " SELECT var_name, count(DISTINCT (latitude, longitude)) FROM grid_facts GROUP BY 1"
         ).fetchall()
     )
-    got = {r["var_name"]: r["approx_cells"] for r in job("approx_distinct_cells")(spark, sf_medium).collect()}
+    got = {r["var_name"]: r["approx_cells"] for r in job("approx_distinct_cells")(spark, folder).collect()}
     assert set(got) == set(exact)
     for k, n in exact.items():
         if n < 100:
@@ -127,8 +134,8 @@ def _union_find_clusters(cells):
     return {(k[0], gid): smallest[find(k)] for k, gid in cells.items()}
 
 
-def test_risk_area_clusters_match_union_find(spark, sf_medium):
-    con = duck_connection(sf_medium)
+def test_risk_area_clusters_match_union_find(spark, folder):
+    con = duck_connection(folder)
     sql = (
         "WITH " + GRID_FACTS + " SELECT f.ym, g.lat_pos, g.lon_pos, g.id FROM grid_facts f "
         "JOIN grid_points g USING (latitude, longitude) "
@@ -136,13 +143,13 @@ def test_risk_area_clusters_match_union_find(spark, sf_medium):
     )
     cells = {(ym, la, lo): gid for ym, la, lo, gid in con.sql(sql).fetchall()}
     expected = _union_find_clusters(cells)
-    got = {(r["ym"], r["grid_id"]): r["cluster_id"] for r in job("risk_area_clusters")(spark, sf_medium).collect()}
+    got = {(r["ym"], r["grid_id"]): r["cluster_id"] for r in job("risk_area_clusters")(spark, folder).collect()}
     assert got == expected
 
 
-def test_axes_fragment_is_used_by_cluster_ids(spark, sf_medium):
+def test_axes_fragment_is_used_by_cluster_ids(spark, folder):
     # grid ids of the clusters are the stored grid point ids
-    con = duck_connection(sf_medium)
+    con = duck_connection(folder)
     ids = {r[0] for r in con.sql("WITH " + AXES + " SELECT id FROM grid_points").fetchall()}
-    got = job("risk_area_clusters")(spark, sf_medium).select("grid_id", "cluster_id").collect()
+    got = job("risk_area_clusters")(spark, folder).select("grid_id", "cluster_id").collect()
     assert all(r["grid_id"] in ids and r["cluster_id"] in ids for r in got)
