@@ -132,3 +132,32 @@ def test_the_same_batch_twice_is_rejected_the_second_time(spark, scratch_dir):
     again = lake.append_checked(batch).collect()
     assert sorted((r["kind"], r["var_name"]) for r in again) == [("stored_duplicate", "t2m"), ("stored_duplicate", "tp")]
     assert lake.read("grid_values").count() == 2
+
+
+def test_load_reports_drops_and_needs_registered_variables(spark, sf_small, scratch_dir):
+    from gridlake.operators.filters import UnknownVariable
+    from gridlake.plans.ingest import load_grid_values, validation_counts
+    from gridlake.plans.inputs import RawInputs
+
+    raw = RawInputs(spark, sf_small)
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"))
+    lake.append("var_types", raw.var_types().where(F.col("name") != "tp"))
+    with pytest.raises(UnknownVariable):
+        load_grid_values(lake, raw)
+    assert lake.read("grid_values").count() == 0
+    lake.append("var_types", raw.var_types().where(F.col("name") == "tp"))
+    report = load_grid_values(lake, raw)
+    checks = {r["check"]: r["n"] for r in validation_counts(raw).collect()}
+    assert report.dropped == {"missing": checks["missing_value"], "off_grid": checks["off_grid_cell"]}
+    conflicts = spark.read.parquet(report.conflicts_path)
+    assert conflicts.count() == checks["conflicting_key"] - _off_grid_conflicts(raw)
+
+
+def _off_grid_conflicts(raw):
+    """Conflicting keys among off-grid cells: counted by validation, not loaded."""
+    from gridlake.operators import dimensions as dims
+    from gridlake.operators import facts as fx
+
+    rows = dims.grid_flags(raw.grid_rows(), raw.lat_axis, raw.lon_axis).where(fx.present("value") & ~F.col("on_grid"))
+    keys = fx.with_day(rows).groupBy(*fx.GRID_KEY).agg(F.count_distinct("value").alias("nv"))
+    return keys.where("nv >= 2").count()
