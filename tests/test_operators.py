@@ -1,4 +1,7 @@
-"""Edge cases of filters, lookups, maps and time axes on small hand-built rows."""
+"""Edge cases of filters, lookups, maps and time axes on small hand-built rows.
+
+Region codes, coordinates and values are made up for these tests.
+"""
 
 from __future__ import annotations
 
