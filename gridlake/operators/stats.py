@@ -120,3 +120,19 @@ def rollup_check(facts: DataFrame) -> DataFrame:
         "nuts_id", "ym", "value", "children_mean", "n_children",
         (F.col("value") - F.col("children_mean")).alias("diff"),
     )
+
+
+def regional_season_length(season: DataFrame, membership: DataFrame) -> DataFrame:
+    """Per region and year, the transmission season over the region's grid points.
+
+    ``season`` is the output of :func:`season_length`; ``membership`` has
+    nuts_id, latitude, longitude.  Only member points with facts that year
+    count.  Columns: nuts_id, year, n_cells, mean_season_months,
+    max_season_months.
+    """
+    j = season.join(membership.select("nuts_id", "latitude", "longitude"), ["latitude", "longitude"])
+    return j.groupBy("nuts_id", "year").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.avg("season_months").alias("mean_season_months"),
+        F.max("season_months").alias("max_season_months"),
+    )

@@ -586,6 +586,15 @@ def transmission_season_length_job(spark: SparkSession, data_dir: str) -> DataFr
     return stats.season_length(stats.month_start_facts(raw.grid_facts(["R0"])), 1.0)
 
 
+def region_season_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transmission season length per region (all levels) and year, over its grid points."""
+    raw = RawInputs(spark, data_dir)
+    season = stats.season_length(stats.month_start_facts(raw.grid_facts(["R0"])), 1.0)
+    regions = raw.table("region_shapes").select(F.col("NUTS_ID").alias("nuts_id"), "geometry")
+    member = spatial.region_membership(raw.grid_points(), regions)
+    return stats.regional_season_length(season, member)
+
+
 def t2m_monthly_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly t2m of every cell against its own mean for that calendar month."""
     raw = RawInputs(spark, data_dir)

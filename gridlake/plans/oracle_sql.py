@@ -614,6 +614,16 @@ kids AS (
 SELECT r.nuts_id, r.ym, r.value, k.children_mean, k.n_children, r.value - k.children_mean AS diff
 FROM r JOIN kids k ON k.parent = r.nuts_id AND k.ym = r.ym"""
 
+REGION_SEASON_LENGTH = "WITH " + GRID_FACTS + "," + _membership("true") + """,
+season AS (
+  SELECT latitude, longitude, year(obs_date) AS year, count(*) FILTER (WHERE value >= 1) AS season_months
+  FROM grid_facts WHERE var_name = 'R0' AND day(obs_date) = 1
+  GROUP BY latitude, longitude, year(obs_date))
+SELECT m.nuts_id, CAST(s.year AS INTEGER) AS year, count(*) AS n_cells,
+       avg(s.season_months) AS mean_season_months, max(s.season_months) AS max_season_months
+FROM season s JOIN membership m ON m.latitude = s.latitude AND m.longitude = s.longitude
+GROUP BY m.nuts_id, s.year"""
+
 # job name -> SQL of its result
 BY_JOB: dict[str, str] = {
     "ingest_manifest": INGEST_MANIFEST,
@@ -682,6 +692,7 @@ BY_JOB: dict[str, str] = {
     "transmission_season_length": TRANSMISSION_SEASON_LENGTH,
     "t2m_monthly_anomalies": T2M_MONTHLY_ANOMALIES,
     "region_rollup_check": REGION_ROLLUP_CHECK,
+    "region_season_length": REGION_SEASON_LENGTH,
 }
 
 # jobs whose row order is part of the result
