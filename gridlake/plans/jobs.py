@@ -50,7 +50,7 @@ def _month_range(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
 
 
 def new_lake(spark: SparkSession) -> Lake:
-    lake = Lake(spark, new_run_dir(spark, "lake"))
+    lake = Lake(spark, new_run_dir(spark, "lake"), new=True)
     lake.init_tables()
     return lake
 
@@ -194,7 +194,7 @@ def ingest_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild of a lake from the manifest; row count per stored table."""
     from gridlake.plans.ingest import ingest_manifest
 
-    lake = Lake(spark, new_run_dir(spark, "lake"))
+    lake = Lake(spark, new_run_dir(spark, "lake"), new=True)
     report = ingest_manifest(lake, RawInputs(spark, data_dir))
     return report.counts
 

@@ -142,9 +142,17 @@ def fact_violations(
 class Lake:
     """The six stored tables below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """Open the lake below ``root``.
+
+        ``new`` declares ``root`` a folder no one has written to (a fresh
+        run folder): the lake then knows its tables exist only once it has
+        written them, and never probes the file system for missing ones.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
+        self.new = new
+        self._written: set[str] = set()
 
     # ---- paths and reads -------------------------------------------------
 
@@ -161,6 +169,8 @@ class Lake:
         A table that was never written reads as empty.
         """
         schema = schemas.STORED[table]
+        if self.new and table not in self._written:
+            return self.spark.createDataFrame([], schema)
         try:
             df = self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException as e:
@@ -171,6 +181,8 @@ class Lake:
 
     def exists(self, table: str) -> bool:
         """Whether ``table`` has been written (an empty write counts)."""
+        if self.new:
+            return table in self._written
         try:
             self.spark.read.schema(schemas.STORED[table]).parquet(self.path(table))
             return True
@@ -211,6 +223,7 @@ class Lake:
 
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
         self._writer(table, df).mode(mode).parquet(self.path(table))
+        self._written.add(table)
 
     def init_tables(self, replace: bool = False) -> None:
         """Make the six tables usable; with ``replace``, empty the existing ones.
@@ -243,6 +256,7 @@ class Lake:
         self._writer(table, df).mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(self.path(table))
+        self._written.add(table)
 
     def drop_partitions(self, table: str, column: str, values: list[str]) -> None:
         """Remove every partition whose ``column`` equals one of ``values``.
@@ -252,6 +266,8 @@ class Lake:
         gives the statement a target.  Its data stays with the path when the
         table entry is dropped.
         """
+        if not self.exists(table):
+            return  # nothing stored, nothing to drop
         parts = schemas.PARTITION_COLUMNS[table]
         schema = schemas.STORED[table]
         data_cols = [f for f in schema if f.name not in parts]
