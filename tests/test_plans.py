@@ -18,6 +18,7 @@ JVM_ONLY = [
     "points_in_regions", "region_grid_membership", "zonal_region_means", "monthly_coverage",
     "publish_grid_maps", "publish_region_maps", "yearly_to_monthly", "long_to_cube",
     "find_duplicate_keys", "validate_load_batch", "transmission_season_length",
+    "region_season_length", "t2m_monthly_anomalies", "region_rollup_check",
 ]
 
 
