@@ -14,6 +14,7 @@ from gridlake.llm import (
     exact_dedup,
     line_dedup,
     mixing,
+    quality_rules,
     sharding,
     token_counts,
     token_files,
@@ -93,3 +94,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     plan = mixing.mixing_plan(documents(spark, folder))
     taken = F.col("epochs") * F.col("size") + F.col("extra")
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of each text, and whether it is kept."""
+    docs = documents(spark, folder)
+    rules = quality_rules.order_rules(docs, quality_rules.PROSE_RULES)
+    values = quality_rules.measures(F.col("text"))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    counted = docs.select("doc_id", "text", *(values[name].alias(name) for name in base))
+    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    known = values | {name: F.col(name) for name in base}
+    kept = F.when(F.col("base_failed"), F.lit(False)).otherwise(quality_rules.passes(known, rules))
+    return counted.withColumn("base_failed", failed).withColumn("kept", kept).drop("text")
