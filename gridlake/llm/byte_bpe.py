@@ -209,48 +209,13 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        e = encoder(rank_file, pattern)
         flat, ends = array("i"), array("i", [0])
-        for found in e.encode_stream(t.as_py() for t in texts):
+        for found in encoder(rank_file, pattern).encode_stream(t.as_py() for t in texts):
             flat.extend(found)
             ends.append(len(flat))
         return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(flat))
 
-    # Spark would merge a deterministic function into each later use of its result
-    # and so encode several times.
-    return ids.asNondeterministic()(text)
-
-
-def decode(self, ids: Iterable[int] | None) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids or ()))
-
-
-@lru_cache(maxsize=2)
-def encoder(rank_file: bytes, pattern: str) -> Encoder:
-    """One Encoder for each Python worker and vocabulary."""
-    return Encoder(rank_file, pattern)
-
-
-def read_rank_file(path: str | None = None) -> bytes:
-    """A rank file's content; by default the 50 thousand tokens in TOKENIZER_DIR."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as f:
-        return f.read()
-
-
-def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of each text, as an array of integers.
-
-    Null and empty texts give an empty array.  Strings that look like special
-    tokens are encoded as ordinary text.
-    """
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        e = encoder(rank_file, pattern)
-        return pa.array((e.encode(t.as_py()) for t in texts), pa.list_(pa.int32()))
-
-    # Spark would merge a deterministic function into each later use of its result
+    # Spark would merge a deterministic function into each later use of its result,
     # and so encode several times.
     return ids.asNondeterministic()(text)
 
@@ -261,6 +226,7 @@ def decode(ids: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colum
     @F.arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
         e = encoder(rank_file, pattern)
-        return pa.array((e.decode(r.values.to_numpy().tolist() if r.is_valid else None) for r in rows), pa.binary())
+        known = (r.values.to_numpy().tolist() if r.is_valid else None for r in rows)
+        return pa.array(map(e.decode, known), pa.binary())
 
     return data(ids)

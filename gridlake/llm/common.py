@@ -2,48 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridlake.session import shared_dir
+from gridlake.operators.components import attach, connected_components, materialize
+
+__all__ = ["ascii_lower", "attach", "connected_components", "materialize", "words"]
 
 #: White space is the ASCII set: space, tab, line feed, vertical tab, form
 #: feed and carriage return.  Words are the runs between them.
 SPACES = r"[\x20\x09-\x0D]+"
 
-#: A key that holds at least one row in this many counts as heavy.  There are
-#: therefore at most this many heavy keys, whatever the size of the table.
-HEAVY_SHARE = 1000
-
 
 def words(text: Column) -> Column:
     """The words of ``text`` as an array; none for null, empty or blank text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def attach(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """``rows`` with the columns of their group, even if a few keys hold most rows.
-
-    ``groups`` has one row for each value of ``key``, with its number of rows
-    in ``size``; it should be materialized, as it is read several times.  Keys
-    with at least one row in ``HEAVY_SHARE`` number ``HEAVY_SHARE`` at most, so
-    their groups are broadcast and their rows stay where they are.  All other
-    rows are joined by a shuffle, in which no key is heavy.
-    """
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    heavy = F.col(size) * HEAVY_SHARE >= total
-    large = F.broadcast(groups.where(heavy))
-    return rows.join(large, key).unionByName(
-        rows.join(large.select(key), key, "left_anti").join(groups.where(~heavy), key)
-    )

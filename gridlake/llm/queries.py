@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from gridlake.llm import (
     byte_bpe,
     exact_dedup,
+    html_text,
     line_dedup,
     mixing,
+    ngram_join,
     quality_rules,
     sharding,
     token_counts,
@@ -107,3 +109,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     known = values | {name: F.col(name) for name in base}
     kept = F.when(F.col("base_failed"), F.lit(False)).otherwise(quality_rules.passes(known, rules))
     return counted.withColumn("base_failed", failed).withColumn("kept", kept).drop("text")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document, linked by 90 % of their three-word shingles."""
+    return ngram_join.similar_groups(documents(spark, folder))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without menus, adverts and other surroundings."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+    return html_text.main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
