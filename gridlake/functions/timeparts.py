@@ -7,6 +7,8 @@ which would turn an NTZ stamp into a zoned one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
@@ -61,3 +63,12 @@ def month_starts_between(first: Column, last: Column) -> Column:
     return F.when(
         first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     ).otherwise(F.array().cast("array<date>"))
+
+
+def stamp(at: dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    ``F.lit`` would take a ``datetime`` for an instant in the time zone of the Python
+    process, and so move it when the session has another zone.
+    """
+    return F.to_timestamp_ntz(F.lit(at.isoformat(sep=" ")))

@@ -8,12 +8,10 @@ The job runs in three distributed steps:
 2. **Run graph.**  Vertically adjacent cells (same longitude position, next
    latitude position) link their runs -- an equi-join on the cell key, so
    each qualifying cell produces at most one link and no pairs are enumerated.
-3. **Labels.**  Minimum-label propagation over the run graph with pointer
-   jumping (each node also takes its label's label), iterated until no
-   label changes.  Every round is checkpointed to cut the lineage.
+3. **Labels.**  The connected components of the run graph, found in a number
+   of rounds that grows with the logarithm of the largest area.
 
-A component's final label is its smallest grid id, because labels only
-ever decrease and always name a node of the same component.
+An area is labelled by its smallest grid id, which is the label of one of its runs.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from gridlake.operators.components import connected_components, materialize
 
 
 def cell_runs(cells: DataFrame) -> DataFrame:
@@ -36,57 +34,12 @@ def cell_runs(cells: DataFrame) -> DataFrame:
 
 
 def run_links(runs: DataFrame) -> DataFrame:
-    """Undirected links (both directions) between vertically touching runs."""
-    upper = runs.select(
-        "ym",
-        (F.col("lat_pos") - 1).alias("lat_pos"),
-        "lon_pos",
-        F.col("run").alias("other"),
+    """Links (a, b) between vertically touching runs, each a struct of ym and run."""
+    upper = runs.select("ym", (F.col("lat_pos") - 1).alias("lat_pos"), "lon_pos", F.col("run").alias("other"))
+    touching = runs.join(upper, ["ym", "lat_pos", "lon_pos"])
+    return touching.select(
+        F.struct("ym", "run").alias("a"), F.struct("ym", F.col("other").alias("run")).alias("b")
     )
-    down = runs.select("ym", "lat_pos", "lon_pos", "run").join(upper, ["ym", "lat_pos", "lon_pos"])
-    one_way = down.select("ym", F.col("run").alias("src"), F.col("other").alias("dst")).distinct()
-    return one_way.unionByName(
-        one_way.select("ym", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst"))
-
-
-def _label_sum(labels: DataFrame):
-    """Exact sum of all labels (decimal, so it cannot overflow)."""
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-
-
-def propagate_min_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Smallest node id of each node's connected component.
-
-    ``nodes``: ym, node.  ``links``: ym, src, dst (both directions).
-    Returns ym, node, label.
-    """
-    links = links.checkpoint()
-    labels = nodes.select("ym", "node", F.col("node").alias("label")).checkpoint()
-    previous = _label_sum(labels)
-    for _ in range(MAX_ROUNDS):
-        from_nb = (
-            links.join(labels.select("ym", F.col("node").alias("src"), "label"), ["ym", "src"])
-            .groupBy("ym", F.col("dst").alias("node"))
-            .agg(F.min("label").alias("nb_label"))
-        )
-        stepped = labels.join(from_nb, ["ym", "node"], "left").select(
-            "ym", "node", F.least("label", F.coalesce("nb_label", "label")).alias("label")
-        )
-        # pointer jumping: take the label of the node named by the label
-        jumped = stepped.join(
-            stepped.select("ym", F.col("node").alias("label"), F.col("label").alias("label2")),
-            ["ym", "label"],
-            "left",
-        ).select("ym", "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        labels = jumped.checkpoint()
-        # labels never grow and the nodes stay the same, so an unchanged sum
-        # means no label changed: one aggregate instead of a join per round
-        current = _label_sum(labels)
-        if current == previous:
-            return labels
-        previous = current
-    raise RuntimeError(f"labels did not converge in {MAX_ROUNDS} rounds")
 
 
 def connected_areas(cells: DataFrame) -> DataFrame:
@@ -95,11 +48,10 @@ def connected_areas(cells: DataFrame) -> DataFrame:
     ``cells``: ym, grid_id, lat_pos, lon_pos of the qualifying cells.
     Returns ym, grid_id, cluster_id.
     """
-    runs = cell_runs(cells).checkpoint()
-    links = run_links(runs)
-    nodes = runs.select("ym", F.col("run").alias("node")).distinct()
-    labels = propagate_min_labels(nodes, links)
-    return runs.join(
-        labels.select("ym", F.col("node").alias("run"), F.col("label").alias("cluster_id")),
-        ["ym", "run"],
-    ).select("ym", "grid_id", "cluster_id")
+    runs = materialize(cell_runs(cells))
+    areas = connected_components(run_links(runs)).select(
+        F.col("node.ym").alias("ym"), F.col("node.run").alias("run"), F.col("component.run").alias("area")
+    )
+    return runs.join(areas, ["ym", "run"], "left").select(
+        "ym", "grid_id", F.coalesce("area", "run").alias("cluster_id")
+    )

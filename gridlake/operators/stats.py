@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # relative rank error of percentile_approx is 1 / accuracy
 QUANTILE_ACCURACY = 10_000
 # relative standard deviation of the distinct-count sketch
-DISTINCT_RSD = 0.005
+SKETCH_BITS = 16
 
 
 def monthly_coverage(facts: DataFrame, n_grid: int) -> DataFrame:
@@ -44,10 +44,13 @@ def approx_quantiles(facts: DataFrame, probs=(0.5, 0.9)) -> DataFrame:
 
 
 def approx_distinct_cells(facts: DataFrame) -> DataFrame:
-    """Approximate count of distinct cells with a fact, per variable (HyperLogLog++)."""
+    """Approximate count of distinct cells with a fact, per variable.
+
+    The sketch holds small sets as they are, so small counts are exact.
+    """
     cell = F.xxhash64("latitude", "longitude")
     return facts.groupBy("var_name").agg(
-        F.approx_count_distinct(cell, DISTINCT_RSD).alias("approx_cells")
+        F.hll_sketch_estimate(F.hll_sketch_agg(cell, F.lit(SKETCH_BITS))).alias("approx_cells")
     )
 
 

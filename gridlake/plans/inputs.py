@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.functions.timeparts import stamp
 from gridlake.operators import dimensions as dims
 from gridlake.operators import facts as fx
 from gridlake.operators.filters import Box, box_predicate
@@ -68,7 +69,7 @@ class RawInputs:
         """
         lo = dt.datetime(year, month, 1)
         hi = dt.datetime(year + month // 12, month % 12 + 1, 1)
-        in_month = (F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi))
+        in_month = (F.col("time") >= stamp(lo)) & (F.col("time") < stamp(hi))
         days = dims.day_axis(
             [self.table(n).where(in_month) for n in ("climate_cube", "r0_cube", "region_cube")],
             self.table("population_cube"),
@@ -112,7 +113,7 @@ class RawInputs:
             cube = self.table(name).where(box_predicate(box))
             if time_range is not None:
                 lo, hi = time_range
-                cube = cube.where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
+                cube = cube.where((F.col("time") >= stamp(lo)) & (F.col("time") < stamp(hi)))
             parts.append(fx.cube_to_long(cube, cols, ["src_file", "time", "latitude", "longitude"]))
         out = parts[0]
         for p in parts[1:]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridlake import schemas
 from gridlake.functions.geo import point_ewkt
-from gridlake.functions.timeparts import (
+from gridlake.functions.timeparts import (stamp, 
     date_from_parts,
     normalize_to_day,
     snap_to_month,
@@ -215,7 +215,7 @@ def region_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """R0 per NUTS2 region in August 2017."""
     raw = RawInputs(spark, data_dir)
     first, end = _month_range(2017, 8)
-    in_month = (F.col("time") >= F.lit(first)) & (F.col("time") < F.lit(end))
+    in_month = (F.col("time") >= stamp(first)) & (F.col("time") < stamp(end))
     facts = fx.region_facts(fx.known_regions(
         fx.region_candidates(raw.table("region_cube").where(in_month)), raw.table("region_shapes")))
     return queries.region_map(facts, raw.month_days(2017, 8), raw.var_types(), 2017, 8, "R0", "NUTS2")

@@ -222,7 +222,9 @@ class Lake:
         return df.write.partitionBy(*parts)
 
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
-        self._writer(table, df).mode(mode).parquet(self.path(table))
+        # an overwrite replaces the whole table, also if the session's default is dynamic
+        writer = self._writer(table, df).mode(mode).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(table))
         self._written.add(table)
 
     def init_tables(self, replace: bool = False) -> None:
@@ -288,7 +290,8 @@ class Lake:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
             try:
                 for v in values:
-                    spec = ", ".join([f"{column} = '{v}'"] + dynamic)
+                    quoted = v.replace("\\", "\\\\").replace("'", "\\'")
+                    spec = ", ".join([f"{column} = '{quoted}'"] + dynamic)
                     self.spark.sql(
                         f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
                         f"SELECT * FROM VALUES ({empty_values}) AS t({', '.join(select_cols)}) WHERE false"

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.functions.timeparts import stamp
 from gridlake.operators.filters import Box, box_predicate
 from gridlake.schemas import INPUTS
 from gridlake.sources.tables import nan_to_null
@@ -38,9 +39,9 @@ def scan_grid_cube(
     df = spark.read.schema(schema).parquet(path)
     cond = box_predicate(box)
     if time_from is not None:
-        cond = cond & (F.col("time") >= F.lit(time_from).cast("timestamp_ntz"))
+        cond = cond & (F.col("time") >= stamp(time_from))
     if time_to is not None:
-        cond = cond & (F.col("time") <= F.lit(time_to).cast("timestamp_ntz"))
+        cond = cond & (F.col("time") <= stamp(time_to))
     return df.where(cond).select(
         "src_file", "time", "latitude", "longitude", *[nan_to_null(F.col(v)).alias(v) for v in variables]
     )
