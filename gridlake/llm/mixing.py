@@ -119,12 +119,14 @@ def mix(
     with the same doc_id must be equal.
     """
     plan = mixing_plan(documents, weights, max_epochs).select(
-        F.col("doc_id").alias("_id"), "size", "epochs", "extra"
+        F.col("doc_id").alias("_id"), F.struct("size", "epochs", "extra").alias("_plan")
     )
-    plan = plan.dropDuplicates(["_id"]).where("size > 0 and epochs + extra > 0")
+    taken = "_plan.size > 0 and _plan.epochs + _plan.extra > 0"
+    plan = plan.dropDuplicates(["_id"]).where(taken)
     rows = documents.join(plan, documents["doc_id"].eqNullSafe(plan["_id"]))
-    whole = F.col("epochs") + F.when(F.col("extra") == F.col("size"), 1).otherwise(0)
-    part = F.when((F.col("extra") > 0) & (F.col("extra") < F.col("size")), F.col("extra"))
+    size, epochs, extra = (F.col(f"_plan.{name}") for name in ("size", "epochs", "extra"))
+    whole = epochs + F.when(extra == size, 1).otherwise(0)
+    part = F.when((extra > 0) & (extra < size), extra)
     copies = F.concat(
         F.array_repeat(F.lit(None).cast("long"), whole.cast("int")),
         F.when(part.isNotNull(), F.array(part)).otherwise(F.array().cast("array<long>")),
