@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.session import shared_dir
+from gridlake.session import new_run_dir, shared_dir
 
 #: A key that holds at least one row in this many counts as heavy.  There are
 #: therefore at most this many heavy keys, whatever the size of the table.
@@ -18,6 +18,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """``df`` computed once, as a table in the session's shared folder.
+
+    A checkpoint keeps what Spark has derived about its query, such as equal columns
+    and partitionings.  In a loop of self-joins that doubles with each round, and
+    planning soon takes longer than the work.  A table starts afresh.
+    """
+    path = new_run_dir(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def attach(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """``rows`` with the columns of their group, even if a few keys hold most rows.
 
@@ -53,7 +65,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the largest component, whatever its shape.
     """
     different = F.col("a") != F.col("b")
-    rest = materialize(links.select("a", "b").where(different).distinct())
+    rest = store(links.select("a", "b").where(different).distinct())
     rounds: list[DataFrame] = []
     while not rest.isEmpty():
 
@@ -64,18 +76,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = rest.unionByName(rest.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy(F.col("a").alias("node")).agg(F.min(order("b")).alias("first"))
         moves = first.select("node", F.least("first", order("node"))["node"].alias("to"))
-        moves = materialize(moves)
-        moves = materialize(_follow(_follow(moves, moves), moves))
+        moves = store(moves)
+        moves = store(_follow(_follow(moves, moves), moves))
         rounds.append(moves)
         ends = moves.select(F.col("node").alias("a"), F.col("to").alias("_a"))
         half = rest.join(ends, "a").select(F.col("_a").alias("a"), "b")
         ends = moves.select(F.col("node").alias("b"), F.col("to").alias("_b"))
-        rest = materialize(half.join(ends, "b").select("a", F.col("_b").alias("b")).where(different).distinct())
+        rest = store(half.join(ends, "b").select("a", F.col("_b").alias("b")).where(different).distinct())
     if not rounds:
         return rest.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = rounds.pop()
     while rounds:
         found = _follow(rounds.pop(), found)
-    found = materialize(found)
+    found = store(found)
     smallest = found.groupBy("to").agg(F.min("node").alias("component"), F.count("*").alias("_n"))
-    return attach(found, materialize(smallest), "to", "_n").select("node", "component")
+    return attach(found, store(smallest), "to", "_n").select("node", "component")
