@@ -72,6 +72,20 @@ def test_region_reload_validates_first_and_cascades(spark, scratch_dir):
     assert lake.read("grid_values").count() == 1
 
 
+def test_replacing_a_table_ignores_the_session_overwrite_mode(spark, scratch_dir):
+    lake = _lake(spark, scratch_dir)
+    lake.append("region_values", spark.createDataFrame([("R0", 201701, D1, "QA", 1.0)], schemas.REGION_VALUES))
+    lake.append("grid_values", _facts(spark, [("t2m", 201701, D1, 40.0, 0.0, 1.0)]))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        lake.load_regions(_shapes(spark, ["QB"]))
+        assert lake.read("region_values").count() == 0
+        lake.init_tables(replace=True)
+        assert lake.read("grid_values").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
 def test_cascade_delete_removes_only_that_variable(spark, scratch_dir):
     lake = _lake(spark, scratch_dir)
     lake.append("var_types", spark.createDataFrame([(1, "t2m", "C", None), (2, "tp", "mm", None)], schemas.VAR_TYPES))

@@ -153,3 +153,14 @@ def test_axes_fragment_is_used_by_cluster_ids(spark, folder):
     ids = {r[0] for r in con.sql("WITH " + AXES + " SELECT id FROM grid_points").fetchall()}
     got = job("risk_area_clusters")(spark, folder).select("grid_id", "cluster_id").collect()
     assert all(r["grid_id"] in ids and r["cluster_id"] in ids for r in got)
+
+
+def test_distinct_cells_are_exact_below_a_hundred(spark):
+    from gridlake.operators.stats import approx_distinct_cells
+
+    groups = spark.range(1, 401).selectExpr("id", "id % 99 + 1 AS n")
+    cells = groups.selectExpr("concat('v', id) AS var_name", "n", "id", "explode(sequence(1L, n)) AS i")
+    facts = cells.selectExpr("var_name", "n", "id / 10D AS latitude", "i / 10D AS longitude")
+    expected = {r["var_name"]: r["n"] for r in facts.select("var_name", "n").distinct().collect()}
+    found = {r["var_name"]: r["approx_cells"] for r in approx_distinct_cells(facts.union(facts)).collect()}
+    assert found == expected
