@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # relative rank error of percentile_approx is 1 / accuracy
@@ -87,14 +87,12 @@ def season_length(facts: DataFrame, threshold: float = 1.0) -> DataFrame:
 def monthly_anomalies(facts: DataFrame) -> DataFrame:
     """Each month-start fact against its cell's mean for the same calendar month.
 
-    The climatology is a grouped mean per (cell, calendar month), joined back
-    on that key; both sides are partitioned by the same cell key, so the
-    join needs no further shuffle of the facts.  Columns: latitude,
-    longitude, ym, value, climatology, anomaly.
+    The climatology is a window mean per (cell, calendar month), so the facts are
+    read and shuffled once.  Columns: latitude, longitude, ym, value, climatology,
+    anomaly.
     """
-    keyed = facts.withColumn("_moy", F.month("obs_date"))
-    clim = keyed.groupBy("latitude", "longitude", "_moy").agg(F.avg("value").alias("climatology"))
-    return keyed.join(clim, ["latitude", "longitude", "_moy"]).select(
+    same_month = Window.partitionBy("latitude", "longitude", F.month("obs_date"))
+    return facts.withColumn("climatology", F.avg("value").over(same_month)).select(
         "latitude",
         "longitude",
         "ym",
