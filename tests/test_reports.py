@@ -164,3 +164,14 @@ def test_distinct_cells_are_exact_below_a_hundred(spark):
     expected = {r["var_name"]: r["n"] for r in facts.select("var_name", "n").distinct().collect()}
     found = {r["var_name"]: r["approx_cells"] for r in approx_distinct_cells(facts.union(facts)).collect()}
     assert found == expected
+
+
+def test_region_maps_have_levels_that_start_later_in_the_month(spark):
+    from pyspark.sql import functions as F
+
+    from gridlake.plans.publish import publish_region_maps
+
+    rows = [("R0", 201706, "2017-06-01", "QA", 1.0), ("R0", 201706, "2017-06-05", "QA1", 2.0)]
+    facts = spark.createDataFrame(rows, "var_name string, ym int, obs_date string, nuts_id string, value double")
+    maps = publish_region_maps(facts.withColumn("obs_date", F.to_date("obs_date"))).collect()
+    assert sorted((m.level, m.payload) for m in maps) == [(0, '{"result":{"QA":1.0}}'), (1, '{"result":{"QA1":2.0}}')]
