@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.common import attach, connected_components, materialize
@@ -96,39 +96,55 @@ def linking_pairs(sets: list[np.ndarray], cuts: list[int], percent: int) -> list
 
 
 def shingled(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, digest of the set (null: empty) and its shared keys."""
+    """doc_id, n_shingles, digest of the set (null: empty) and its shared keys by class."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, classes, keys = [], [], [0], []
             for text in batch.column(1):
                 runs = shingles(text.as_py(), words)
                 sizes.append(len(runs))
                 # two sums of differently mixed shingles
                 high, low = mixed(runs).sum(), mixed(mixed(runs) + np.uint64(1)).sum()
                 digests.append(np.array([high, low]).tobytes() if len(runs) else None)
-                keys.append(shared_keys(runs, percent).view("i8"))
-            ends = np.cumsum([0, *map(len, keys)], dtype="i4")
-            flat = np.concatenate([np.zeros(0, dtype="i8"), *keys])
+                keys += shared_keys(runs, percent)
+                classes.append(len(keys))
+            ends = np.cumsum([0, *(len(k) for _, k in keys)], dtype="i4")
+            flat = np.concatenate([np.zeros(0, dtype="u8"), *(k for _, k in keys)]).view("i8")
+            by_class = pa.StructArray.from_arrays(
+                [pa.array([extra for extra, _ in keys], pa.int32()), pa.ListArray.from_arrays(ends, flat)],
+                ["extra", "keys"],
+            )
             columns = [
                 batch.column(0),
                 pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.binary()),
-                pa.ListArray.from_arrays(ends, flat),
+                pa.ListArray.from_arrays(np.array(classes, dtype="i4"), by_class),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "keys"])
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, keys array<struct<extra: int, keys: array<bigint>>>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, schema)
 
 
-def connected_by_keys(sets: DataFrame) -> DataFrame:
-    """The part of each document that shares a key with another: doc_id, part."""
-    keyed = sets.where("doc_id is not null").select("doc_id", F.explode_outer("keys").alias("key"))
-    keyed = keyed.where("key is not null")
+def with_shared_keys(keyed: DataFrame) -> DataFrame:
+    """``keyed`` where other rows have the same key, with their number n and ``first`` doc_id."""
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    shared = materialize(shared.where("n > 1"))
-    links = attach(keyed, shared, "key", "n").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return attach(keyed, materialize(shared.where("n > 1")), "key", "n")
+
+
+def connected_by_keys(sets: DataFrame) -> DataFrame:
+    """The part of each document that shares a key with another: doc_id, part.
+
+    Each document first leaves out its most common keys, as many as it can without
+    losing a similar one.  Otherwise common shingles would connect most of a large table.
+    """
+    classes = sets.where("doc_id is not null").select("doc_id", F.explode("keys").alias("class"))
+    keyed = classes.select("doc_id", "class.extra", F.explode("class.keys").alias("key"))
+    common_first = Window.partitionBy("doc_id", "extra").orderBy(F.desc("n"), "key")
+    ranked = with_shared_keys(keyed).withColumn("rank", F.row_number().over(common_first))
+    telling = materialize(ranked.where("rank > extra").select("doc_id", "key"))
+    links = with_shared_keys(telling).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
 
 

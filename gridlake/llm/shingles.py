@@ -4,6 +4,9 @@ Two sets of at most ``m`` shingles whose Jaccard similarity is ``t`` or more dif
 in ``d = 2 m (1 - t) / (1 + t)`` shingles at most.  If shingles are hashed into more
 than ``d`` groups, one group at least is the same in both sets, and its digest
 serves as a common key.  Unlike with random signatures, no similar pair is missed.
+
+With ``g`` groups, ``g - d`` are the same in both.  A set can therefore do without its
+``g - d - 1`` most common keys: one of the others is still a common key.
 """
 
 from __future__ import annotations
@@ -70,13 +73,14 @@ def size_classes(percent: int) -> list[SizeClass]:
     return classes
 
 
-def shared_keys(runs: np.ndarray, percent: int) -> np.ndarray:
+def shared_keys(runs: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
     """Keys of a set; two different sets as similar as ``percent`` share one at least.
 
     A pair is found in the class of its larger set, so a set also has keys of the
-    next class if a similar set may lie there.
+    next class if a similar set may lie there.  Each class has its keys with the number
+    of them that can be left out, if all sets leave out those that most sets have.
     """
-    found, n = [np.zeros(0, dtype="u8")], len(runs)
+    found, n = [], len(runs)
     for c in size_classes(percent):
         if c.largest < n:
             continue
@@ -89,7 +93,11 @@ def shared_keys(runs: np.ndarray, percent: int) -> np.ndarray:
             place = np.arange(c.groups, dtype="u8") + np.uint64(c.number << 48)
             keys = mixed(sums[ends[1:]] - sums[ends[:-1]] + mixed(place * MULTIPLIERS[1]))
             telling = counts >= c.few
-            found.append(keys if c.groups - telling.sum() > c.spare else keys[telling])
+            silent = c.groups - int(telling.sum())
+            # the largest similar set of this class differs most
+            differ = (n + min(c.largest, 100 * n // percent)) * (100 - percent) // (100 + percent)
+            extra = max(0, c.groups - differ - silent - 1)
+            found.append((extra, keys if silent > c.spare else keys[telling]))
         if 100 * n < percent * (c.largest + 1):
             break  # no similar set is larger than this class
-    return np.concatenate(found)
+    return found

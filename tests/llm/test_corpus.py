@@ -17,6 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridlake.llm import (
     byte_bpe,
     exact_dedup,
@@ -111,6 +112,40 @@ def test_similar_groups_match_all_pairs(docs, rows, words, percent):
     assert got == [(i, len(s), group[i]) for i, s in sorted(sets.items())]
 
 
+def test_pipeline_drops_copies_with_a_few_new_words(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = ["new" if i % 50 == 25 else w for i, w in enumerate(words)]  # 81 % of five-word runs, 89 % of three
+    other = ["new" if i % 25 == 12 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([words, edited, other])], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
+def test_similar_sets_share_a_key_without_their_most_common_ones(words, percent):
+    r = random.Random(8)
+    pairs = []
+    for _ in range(300):
+        text = [f"w{r.randrange(400)}" for _ in range(r.randrange(5, 600))]
+        changed = r.choice([0.005, 0.01, 0.02])
+        near = ["new" if r.random() < changed else w for w in text][: len(text) - r.randrange(1 + len(text) // 25)]
+        pairs.append([ngram_join.shingles(" ".join(t), words) for t in (text, near)])
+    keys = [[ngram_join.shared_keys(s, percent) for s in pair] for pair in pairs]
+    n = collections.Counter(int(k) for pair in keys for side in pair for _, c in side for k in c)
+    # made up so that some of the keys that a pair shares are the most common of all
+    n.update({k: r.randrange(9) for k in n})
+
+    def telling(classes):
+        return {k for extra, c in classes for k in sorted(map(int, c), key=lambda k: (-n[k], k))[extra:]}
+
+    similar = 0
+    for (a, b), (left, right) in zip(pairs, keys):
+        both = len(np.intersect1d(a, b))
+        if 100 * both >= percent * (len(a) + len(b) - both) and both < max(len(a), len(b)):
+            similar += 1
+            assert telling(left) & telling(right)
+    assert similar > 20
+
+
 def test_comparing_cuts_finds_links_across_them():
     runs = np.arange(1, 200, dtype="u8")
     assert ngram_join.linking_pairs([runs, runs[1:]], [0, 1], 90) == [(0, 1)]
