@@ -3,7 +3,8 @@
 Every document gets a hash-random key.  Within each source, documents are sorted
 by key, and distributed prefix sums of their sizes tell how many words come
 before each.  The source's budget is cut exactly there: whole epochs first, then
-the documents before the cut, and of the document on the cut its first words.
+the documents before the cut, and a share of the document on the cut.  The mixed
+documents are whole: that on the cut is taken if this comes nearer to the budget.
 """
 
 from __future__ import annotations
@@ -113,34 +114,17 @@ def mix(
 ) -> DataFrame:
     """The mixed documents: each as often as :func:`mixing_plan` takes it.
 
-    Has the columns of ``documents``.  The one document of a source that lies on
-    the cut is there once with its first words only, and then has their n_chars.
-    Documents without words are left out, as they add nothing to the mix.  Rows
-    with the same doc_id must be equal.
+    Has the columns of ``documents``, and every text is whole.  The one document of a
+    source that lies on the cut is taken once more if at least half of it lies before
+    the cut, so a source misses its target by half a document at most.  Documents
+    without words are left out, as they add nothing to the mix.  Rows with the same
+    doc_id must be equal.
     """
+    once_more = F.when((F.col("extra") > 0) & (2 * F.col("extra") >= F.col("size")), 1).otherwise(0)
     plan = mixing_plan(documents, weights, max_epochs).select(
-        F.col("doc_id").alias("_id"), F.struct("size", "epochs", "extra").alias("_plan")
+        F.col("doc_id").alias("_id"), (F.col("epochs") + once_more).cast("int").alias("_copies"), "size"
     )
-    taken = "_plan.size > 0 and _plan.epochs + _plan.extra > 0"
-    plan = plan.dropDuplicates(["_id"]).where(taken)
+    plan = plan.where("size > 0 and _copies > 0").select("_id", "_copies").dropDuplicates(["_id"])
     rows = documents.join(plan, documents["doc_id"].eqNullSafe(plan["_id"]))
-    size, epochs, extra = (F.col(f"_plan.{name}") for name in ("size", "epochs", "extra"))
-    whole = epochs + F.when(extra == size, 1).otherwise(0)
-    part = F.when((extra > 0) & (extra < size), extra)
-    copies = F.concat(
-        F.array_repeat(F.lit(None).cast("long"), whole.cast("int")),
-        F.when(part.isNotNull(), F.array(part)).otherwise(F.array().cast("array<long>")),
-    )
-    repeated = rows.withColumn("_words", F.explode(copies))
-    first_words = F.array_join(
-        F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, F.col("_words").cast("int")), ""
-    )
-    repeated = repeated.withColumn(
-        "text", F.when(F.col("_words").isNull(), F.col("text")).otherwise(first_words)
-    )
-    if "n_chars" in documents.columns:
-        cut = F.char_length("text").cast(documents.schema["n_chars"].dataType)
-        repeated = repeated.withColumn(
-            "n_chars", F.when(F.col("_words").isNull(), F.col("n_chars")).otherwise(cut)
-        )
+    repeated = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return repeated.select(*documents.columns)

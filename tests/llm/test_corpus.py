@@ -215,10 +215,21 @@ def test_mix_meets_its_targets(docs):
         assert r.epochs * r["size"] + r.extra <= 3 * r["size"]
     assert all(abs(taken[s] - t) <= 1 for s, t in target.items())
     assert sum(target.values()) == pytest.approx(sum(r["size"] for r in plan))
-    mixed = collections.Counter()
+
+
+def test_mix_takes_whole_documents_nearest_to_the_targets(docs, rows):
+    plan, text = mixing.mixing_plan(docs).collect(), {i: t for i, t, *_ in rows}
+    mixed, copies = collections.Counter(), collections.Counter()
     for r in mixing.mix(docs).collect():
+        assert r.text == text[r.doc_id] and r.n_chars == len(r.text)
         mixed[r.source] += len(WORD.findall(r.text))
-    assert mixed == +taken
+        copies[r.doc_id] += 1
+    on_cut = {r.source: r["size"] for r in plan if 0 < r.extra < r["size"]}
+    assert on_cut and max(copies.values()) <= 3
+    for r in plan:
+        assert abs(mixed[r.source] - r.target) <= on_cut.get(r.source, 0) / 2 + 1
+        if r["size"] and r.extra in (0, r["size"]):
+            assert copies[r.doc_id] == r.epochs + (r.extra > 0)
 
 
 def test_shared_lines_stay_once(docs, rows):
