@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages that the labeller is trained on, at most; longer pages than this many
-#: blocks aren't used for training.
+#: Pages that the labeller is trained on, at most, and how many pages and padded
+#: blocks it reads at once then.  A page with more blocks is read by itself.
 TRAINING_PAGES = 400
-TRAINING_BLOCKS = 200
+STEP_PAGES, STEP_BLOCKS = 32, 6400
 HIDDEN = 16
 PATH_BITS, WORD_BITS = 64, 32
 BATCH = 64
@@ -186,12 +186,24 @@ class Labeller:
         self.states = np.concatenate([self.ways[0].read(x), np.take_along_axis(back, mirror, 1)], axis=2)
         return sigmoid(self.states @ self.out["w"] + self.out["b"])
 
+    @staticmethod
+    def steps(order: np.ndarray, pages: list[np.ndarray]) -> Iterator[list[int]]:
+        """The pages in this order, in portions that are read at once."""
+        chosen, longest = [], 0
+        for i in order:
+            longest = max(longest, len(pages[i]))
+            if chosen and (len(chosen) == STEP_PAGES or (len(chosen) + 1) * longest > STEP_BLOCKS):
+                yield chosen
+                chosen, longest = [], len(pages[i])
+            chosen.append(i)
+        yield chosen
+
     def train(self, pages: list[np.ndarray], labels: list[np.ndarray], epochs: int = 12) -> None:
         """Fit to labels (NaN: unknown) with Adam."""
         rng, step, memory = np.random.default_rng(11), 0, {}
         for _ in range(epochs):
             order = rng.permutation(len(pages))
-            for chosen in np.split(order, range(32, len(order), 32)):
+            for chosen in self.steps(order, pages):
                 x, mirror = self.padded([pages[i] for i in chosen])
                 wanted = np.full(x.shape[:2], np.nan, dtype="f4")
                 for row, i in enumerate(chosen):
@@ -231,9 +243,9 @@ def page_vectors(found: list[tuple[str, list[str]]]) -> np.ndarray:
 
 
 def train_labeller(pages: DataFrame) -> Labeller:
-    """Fit a labeller to at most ``TRAINING_PAGES`` pages, chosen by hash."""
+    """Fit a labeller to at most ``TRAINING_PAGES`` whole pages, chosen by hash."""
     chosen = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(TRAINING_PAGES)
-    sample = [b[:TRAINING_BLOCKS] for row in chosen.collect() if (b := blocks(row.html))]
+    sample = [b for row in chosen.collect() if (b := blocks(row.html))]
     labeller = Labeller()
     if sample:
         labels = [np.array([hint(names) for _, names in b]) for b in sample]

@@ -264,6 +264,15 @@ def test_labeller_on_held_out_pages(spark):
         assert text == "\n\n".join([f"Head {i}", *blocks])
 
 
+def test_labeller_learns_from_the_end_of_long_pages(spark):
+    body = "".join(f"<p>Text {j}" for j in range(200))
+    replies = "".join(f"<div>Reply {j}</div>" for j in range(60))
+    made = [(i, f"u{i}", f"<article>{body}</article><div class='comments'>{replies}</div>") for i in range(40)]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string")
+    expected = "\n\n".join(f"Text {j}" for j in range(200))
+    assert {r.text for r in html_text.main_text(pages).collect()} == {expected}
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     for result in (
