@@ -13,6 +13,7 @@ from gridlake.llm import (
     byte_bpe,
     exact_dedup,
     html_text,
+    lexical_search,
     line_dedup,
     mixing,
     ngram_join,
@@ -20,6 +21,8 @@ from gridlake.llm import (
     sharding,
     token_counts,
     token_files,
+    vector_codes,
+    vector_search,
 )
 from gridlake.session import new_run_dir
 
@@ -120,3 +123,20 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, without menus, adverts and other surroundings."""
     pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
     return html_text.main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for each embedding, with the error it makes."""
+    return vector_codes.compress(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best matches of every hundredth embedding, among all others."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    return vector_search.top_scores(vectors, F.col("vec_id") % 100 == 0, 10)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to spot leaked test items."""
+    items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    return lexical_search.rank_documents(documents(spark, folder), items, 20)
