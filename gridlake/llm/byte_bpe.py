@@ -10,6 +10,10 @@ so one token per prefix describes the encodings of all prefixes.  The table
   longest token has, so once that many entries in a row are as before, all later
   ones are as before too.
 
+The candidates for a prefix are the tokens that are its suffixes.  The longest one
+follows from a state that is carried from byte to byte, the longest suffix with which a
+token begins; links lead from each token to the next shorter one.
+
 Text is first cut into pieces by the tokenizer's split pattern, and each piece
 is encoded by itself.  Frequent pieces are remembered, within a bound.
 """
@@ -18,6 +22,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
@@ -36,8 +41,12 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-#: Pieces, and pairs of tokens, that a Python worker remembers at most.
-REMEMBERED = 400_000
+#: The same pattern for ASCII texts, which the standard library splits faster.
+ASCII_PATTERN = SPLIT_PATTERN.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9")
+ASCII_PATTERN = ASCII_PATTERN.replace(" ?A-Za-z+", " ?[A-Za-z]+").replace(" ?0-9+", " ?[0-9]+")
+
+#: Pieces, pairs of tokens and steps between states that a Python worker remembers at most.
+REMEMBERED = 300_000
 #: Texts are encoded together up to this many characters.
 CHARS_AT_ONCE = 2_000_000
 
@@ -50,10 +59,30 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
+        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
+        self.beginnings = {token[:i] for token in self.ranks for i in range(len(token) + 1)}
+        self.shorter = {rank: self.longest_suffix(token[1:]) for rank, token in self.tokens.items()}
+        #: By a state and the next byte: the state after it and the longest token that ends there.
+        self.steps: dict[bytes, tuple[bytes, int | None]] = {}
         #: Whether a pair of tokens is stable, by first * len(tokens) + second; the
         #: number after the last token stands for the start of an input.
         self.known_pairs: dict[int, bool] = {}
 
+    def longest_suffix(self, data: bytes) -> int | None:
+        """The longest token that ``data`` ends with."""
+        for start in range(len(data)):
+            if (token := self.ranks.get(data[start:])) is not None:
+                return token
+        return None
+
+    def step(self, data: bytes) -> tuple[bytes, int | None]:
+        """The step that a state and the next byte lead to."""
+        state = next(data[i:] for i in range(len(data) + 1) if data[i:] in self.beginnings)
+        if len(self.steps) >= REMEMBERED:
+            self.steps.clear()
+        found = self.steps[data] = state, self.longest_suffix(state)
+        return found
+
     def merge(self, data: bytes) -> list[int]:
         """Encode a short input by repeated merging of its lowest-ranked pair."""
         rank_of, none = self.ranks.get, len(self.ranks)
@@ -87,8 +116,14 @@ class PrefixTable:
         self.vocabulary = vocabulary
         self.data = b""
         self.last: list[int] = []
+        self.states: list[bytes] = []
         self.append(data)
 
+    def keep(self, n: int) -> None:
+        """Forget all but the first ``n`` bytes."""
+        self.data = self.data[:n]
+        del self.last[n:], self.states[n:]
+
     def append(self, data: bytes) -> None:
         """Add bytes at the end; the entries of all earlier prefixes stay."""
         self.data += data
@@ -96,28 +131,33 @@ class PrefixTable:
 
     def _extend(self, stop: int) -> None:
         """Find the last tokens of all prefixes up to ``stop`` that have none yet."""
-        v, data, last = self.vocabulary, self.data, self.last
-        n, longest, token_of, pairs = len(v.tokens), v.longest, v.ranks.get, v.known_pairs
+        v, data, last, states = self.vocabulary, self.data, self.last, self.states
+        n, lengths, shorter, steps, pairs = len(v.tokens), v.lengths, v.shorter, v.steps, v.known_pairs
+        state = states[-1] if states else b""
         for end in range(len(last) + 1, stop + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = token_of(data[start:end])
-                if token is not None:
-                    first = last[start - 1] if start else n
-                    stable = pairs.get(first * n + token)
-                    if stable or stable is None and v.stable(first, token):
-                        last.append(token)
-                        break
+            follow = state + data[end - 1 : end]
+            state, token = steps.get(follow) or v.step(follow)
+            while token is not None:
+                start = end - lengths[token]
+                first = last[start - 1] if start else n
+                stable = pairs.get(first * n + token)
+                if stable or stable is None and v.stable(first, token):
+                    break
+                token = shorter[token]
             else:
                 raise ValueError(f"the vocabulary can't encode the byte {data[end - 1]}")
+            last.append(token)
+            states.append(state)
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Put ``data`` in place of the bytes from ``start`` to ``stop``.
 
         Returns how many entries had to be computed again.
         """
-        old, shift = self.last, start + len(data) - stop
-        self.data = self.data[:start] + data + self.data[stop:]
-        self.last = old[:start]
+        old, old_states, shift = self.last.copy(), self.states.copy(), start + len(data) - stop
+        rest = self.data[stop:]
+        self.keep(start)
+        self.data += data + rest
         same = 0
         for end in range(start + 1, len(self.data) + 1):
             self._extend(end)
@@ -125,6 +165,7 @@ class PrefixTable:
             same = same + 1 if behind and self.last[-1] == old[end - shift - 1] else 0
             if same >= self.vocabulary.longest:
                 self.last += old[end - shift :]
+                self.states += old_states[end - shift :]
                 return end - start
         return len(self.data) - start
 
@@ -142,7 +183,8 @@ class Encoder:
 
     def __init__(self, rank_file: bytes, pattern: str):
         self.vocabulary = Vocabulary(rank_file)
-        self.pieces = regex.compile(pattern).findall
+        self.split = regex.compile(pattern).findall
+        self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall if pattern == SPLIT_PATTERN else self.split
         self.known: dict[str, tuple[int, ...]] = {}
 
     def learn(self, pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
@@ -153,15 +195,14 @@ class Encoder:
             shared, most = 0, min(len(data), len(old))
             while shared < most and data[shared] == old[shared]:
                 shared += 1
-            del table.last[shared:]
-            table.data = data[:shared]
+            table.keep(shared)
             table.append(data[shared:])
             found[piece] = tuple(table.tokens())
         return found
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
-        split = [self.pieces(t) for t in texts]
+        split = [self.split_ascii(t) if t.isascii() else self.split(t) for t in texts]
         new = self.learn(set(chain.from_iterable(split)).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
             new |= {p: self.known[p] for p in set(chain.from_iterable(split)).difference(new)}
