@@ -26,16 +26,21 @@ from tokenizers import Tokenizer
 
 from gridlake.llm.common import materialize
 from gridlake.llm.sharding import balanced_cuts, place
+from gridlake.operators.dimensions import sized_broadcast
 
 #: Ids in a segment, about; a document is never parted.
 SEGMENT_IDS = 1_000_000
-#: Bytes of text whose ids are written by one task, about.
+#: Bytes of text whose ids are written by one task, about, unless that makes too many tasks.
 RANGE_BYTES = 32_000_000
+MOST_RANGES = 20_000
 #: Bits of a bitmap for each entry of the rank directory.
 RANK_BITS = 512
-#: Words whose ids a Python worker remembers at most, and texts encoded together.
-REMEMBERED = 400_000
-CHARS_AT_ONCE = 2_000_000
+#: Words whose ids a Python worker remembers at most (words of letters are worth more, as
+#: others are made of them), and characters of the texts that are encoded together.
+REMEMBERED, REMEMBERED_LETTERS = 120_000, 300_000
+CHARS_AT_ONCE = 1_000_000
+#: Words that the tokenizers library encodes in one text.
+JOINED = 1000
 
 LEVEL = "struct<chunks: binary, more: binary, ranks: binary>"
 SEGMENT = (
@@ -87,27 +92,58 @@ def id_at(levels: list[dict[str, bytes]], at: int) -> int:
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    For tokenizers in which no token has white space, so that words between white
-    space can be encoded by themselves.
+    For tokenizers in which no token has white space or joins letters and "|", so that
+    words between white space can be encoded by themselves.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has one task for each core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}  # ids of words of letters only
+        (self.bar,) = np.frombuffer(next(self._ids(["|"])), dtype="<u4")
+        alone = dict(zip(".,;:!?", self._ids(list(".,;:!?"))))
+        a, big_a, *marked = self._ids(["a", "A", *(f"a{m}" for m in alone)])
+        self.ignores_case = a == big_a
+        #: Marks that are encoded by themselves at the end of a word.
+        self.marks = {m: alone[m] for m, found in zip(alone, marked) if found == a + alone[m]} | {"": b""}
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(e.ids, dtype="<u4").tobytes()
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters many at a time, with a bar after each."""
+        for start in range(0, len(words), JOINED):
+            some = words[start : start + JOINED]
+            data = next(self._ids([" | ".join([*some, ""])]))
+            ends = np.flatnonzero(np.frombuffer(data, dtype="<u4") == self.bar).tolist()
+            starts = [0, *(end + 1 for end in ends)]
+            self.letters.update(zip(some, (data[4 * a : 4 * b] for a, b in zip(starts, ends))))
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of new words."""
+        plain, other = [], []
+        for word in words:
+            mark = word[-1] if word[-1] in self.marks else ""
+            core = word[:-1] if mark else word
+            if core.isalpha():
+                plain.append((word, core.lower() if self.ignores_case and core.isascii() else core, mark))
+            else:
+                other.append(word)
+        self._learn_letters(list({core for _, core, _ in plain}.difference(self.letters)))
+        self.known.update((word, self.letters[core] + self.marks[mark]) for word, core, mark in plain)
+        self.known.update(zip(other, self._ids(other)))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         # Python also splits at four separators that the library takes for symbols
         odd = {i for i, t in enumerate(texts) if any(c in t for c in "\x1c\x1d\x1e\x1f")}
         split = [t.split() if i not in odd else [] for i, t in enumerate(texts)]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
+        if len(self.letters) > REMEMBERED_LETTERS:
+            self.known, self.letters = {}, {}
+        self.learn(set(chain.from_iterable(split)).difference(self.known))
         whole = self._ids([texts[i] for i in sorted(odd)])
         for i, found in enumerate(split):
             yield next(whole) if i in odd else b"".join(map(self.known.__getitem__, found))
@@ -182,13 +218,15 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """Write the ids of all texts to ``path``, in ascending order of doc_id.
 
     Null texts count as empty; each document has ``end_id`` at its end.  A null
-    doc_id comes first.
+    doc_id comes first.  Rows with the same doc_id are all written, side by side in any
+    order.  An empty table gives files without documents.
     """
     first = F.coalesce("doc_id", F.lit(-(2**63))).cast("long").alias("key")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size")
     sizes = materialize(documents.select(first, size))
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    cuts = [key for key, _ in balanced_cuts(sizes, 1 + total // RANGE_BYTES)]
+    ranges = min(MOST_RANGES, 1 + total // RANGE_BYTES)
+    cuts = [key for key, _ in balanced_cuts(sizes, ranges)]
     encoded = documents.select(
         place(first, np.array(cuts, dtype="int64")).alias("part"),
         "doc_id",
@@ -222,7 +260,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 columns = [pa.array(s["doc_ids"], pa.int64()), begin, pa.array(parts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
-    located = files.join(starts, ["part", "number"])
+    located = files.join(sized_broadcast(starts, files.count()), ["part", "number"])
     return located.select("start", "doc_ids", "starts", "levels").mapInArrow(
         read, "doc_id bigint, start bigint, ids binary"
     )
