@@ -14,13 +14,14 @@ The files are Parquet, with one segment in each row.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -39,8 +40,15 @@ RANK_BITS = 512
 #: others are made of them), and characters of the texts that are encoded together.
 REMEMBERED, REMEMBERED_LETTERS = 120_000, 300_000
 CHARS_AT_ONCE = 1_000_000
-#: Words that the tokenizers library encodes in one text.
-JOINED = 1000
+#: Texts that the tokenizers library encodes in one call; it keeps much besides their ids.
+LIBRARY_TEXTS = 1000
+#: Documents encoded at once.
+ROWS_AT_ONCE = 1000
+
+#: How byte-level tokenizers write bytes as characters: printable ones stand for themselves,
+#: all others for the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = dict(zip(sorted({*range(256)} - PRINTABLE), range(256, 512)))
 
 LEVEL = "struct<chunks: binary, more: binary, ranks: binary>"
 SEGMENT = (
@@ -92,47 +100,52 @@ def id_at(levels: list[dict[str, bytes]], at: int) -> int:
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    For tokenizers in which no token has white space or joins letters and "|", so that
-    words between white space can be encoded by themselves.
+    For byte-level tokenizers that drop white space and split letters from other
+    characters, so that words between white space can be encoded by themselves.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has one task for each core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
-        self.letters: dict[str, bytes] = {}  # ids of words of letters only
-        (self.bar,) = np.frombuffer(next(self._ids(["|"])), dtype="<u4")
         alone = dict(zip(".,;:!?", self._ids(list(".,;:!?"))))
         a, big_a, *marked = self._ids(["a", "A", *(f"a{m}" for m in alone)])
         self.ignores_case = a == big_a
         #: Marks that are encoded by themselves at the end of a word.
         self.marks = {m: alone[m] for m, found in zip(alone, marked) if found == a + alone[m]} | {"": b""}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}  # ids of words of letters only
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(e.ids, dtype="<u4").tobytes()
-
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters many at a time, with a bar after each."""
-        for start in range(0, len(words), JOINED):
-            some = words[start : start + JOINED]
-            data = next(self._ids([" | ".join([*some, ""])]))
-            ends = np.flatnonzero(np.frombuffer(data, dtype="<u4") == self.bar).tolist()
-            starts = [0, *(end + 1 for end in ends)]
-            self.letters.update(zip(some, (data[4 * a : 4 * b] for a, b in zip(starts, ends))))
+        for start in range(0, len(texts), LIBRARY_TEXTS):
+            some = texts[start : start + LIBRARY_TEXTS]
+            for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(e.ids, dtype="<u4").tobytes()
+
+    def _letter_ids(self, word: str) -> bytes:
+        """Ids of a word of letters, straight from the tokenizer's model."""
+        if not (self.ignores_case and word.isascii()):
+            word = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
+            if not word.isalpha():
+                return next(self._ids([word]))
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
 
     def learn(self, words: Iterable[str]) -> None:
         """Remember the ids of new words."""
-        plain, other = [], []
+        other = []
         for word in words:
             mark = word[-1] if word[-1] in self.marks else ""
             core = word[:-1] if mark else word
-            if core.isalpha():
-                plain.append((word, core.lower() if self.ignores_case and core.isascii() else core, mark))
-            else:
+            if not core.isalpha():
                 other.append(word)
-        self._learn_letters(list({core for _, core, _ in plain}.difference(self.letters)))
-        self.known.update((word, self.letters[core] + self.marks[mark]) for word, core, mark in plain)
+                continue
+            core = core.lower() if self.ignores_case and core.isascii() else core
+            if core not in self.letters:
+                self.letters[core] = self._letter_ids(core)
+            self.known[word] = self.letters[core] + self.marks[mark]
         self.known.update(zip(other, self._ids(other)))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -142,7 +155,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known = {}
         if len(self.letters) > REMEMBERED_LETTERS:
-            self.known, self.letters = {}, {}
+            self.forget()
         self.learn(set(chain.from_iterable(split)).difference(self.known))
         whole = self._ids([texts[i] for i in sorted(odd)])
         for i, found in enumerate(split):
@@ -173,16 +186,20 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
-def encode_words(text: Column, tokenizer: str, end_id: int) -> Column:
-    """Ids of each text and ``end_id``, as little-endian 32-bit integers."""
+def encode_words(rows: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """part, doc_id and text to part, doc_id and ids: those of the text and ``end_id``."""
 
-    @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        end = np.array([end_id], dtype="<u4").tobytes()
-        found = word_encoder(tokenizer).encode_stream(t.as_py() for t in texts)
-        return pa.array((i + end for i in found), pa.binary())
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = word_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part, doc_id, texts = batch.slice(start, ROWS_AT_ONCE).columns
+                ids = pa.array((i + end for i in encoder.encode_stream(t.as_py() for t in texts)), pa.binary())
+                yield pa.RecordBatch.from_arrays([part, doc_id, ids], ["part", "doc_id", "ids"])
+        encoder.forget()  # the worker lives on, with other tasks
 
-    return ids(text)
+    key = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("part", "doc_id", "text").mapInArrow(encode, f"part int, doc_id {key}, ids binary")
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,11 +244,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     total = sizes.agg(F.sum("size")).first()[0] or 0
     ranges = min(MOST_RANGES, 1 + total // RANGE_BYTES)
     cuts = [key for key, _ in balanced_cuts(sizes, ranges)]
-    encoded = documents.select(
-        place(first, np.array(cuts, dtype="int64")).alias("part"),
-        "doc_id",
-        encode_words(F.col("text"), tokenizer, end_id).alias("ids"),
+    placed = documents.select(
+        place(first, np.array(cuts, dtype="int64")).alias("part"), "doc_id", "text"
     )
+    encoded = encode_words(placed, tokenizer, end_id)
     in_order = encoded.repartition(len(cuts) + 1, "part").sortWithinPartitions("part", "doc_id")
     in_order.mapInArrow(_segments, SEGMENT).write.parquet(path)
 
