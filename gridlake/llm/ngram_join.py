@@ -95,52 +95,62 @@ def linking_pairs(sets: list[np.ndarray], cuts: list[int], percent: int) -> list
     return found
 
 
-def shingled(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, digest of the set (null: empty) and its shared keys by class."""
+def shingled(documents: DataFrame, words: int) -> DataFrame:
+    """doc_id, n_shingles and digest of the set (null: empty) of each document."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, classes, keys = [], [], [0], []
+            sizes, digests = [], []
             for text in batch.column(1):
                 runs = shingles(text.as_py(), words)
                 sizes.append(len(runs))
                 # two sums of differently mixed shingles
                 high, low = mixed(runs).sum(), mixed(mixed(runs) + np.uint64(1)).sum()
                 digests.append(np.array([high, low]).tobytes() if len(runs) else None)
-                keys += shared_keys(runs, percent)
-                classes.append(len(keys))
-            ends = np.cumsum([0, *(len(k) for _, k in keys)], dtype="i4")
-            flat = np.concatenate([np.zeros(0, dtype="u8"), *(k for _, k in keys)]).view("i8")
-            by_class = pa.StructArray.from_arrays(
-                [pa.array([extra for extra, _ in keys], pa.int32()), pa.ListArray.from_arrays(ends, flat)],
-                ["extra", "keys"],
-            )
-            columns = [
-                batch.column(0),
-                pa.array(sizes, pa.int64()),
-                pa.array(digests, pa.binary()),
-                pa.ListArray.from_arrays(np.array(classes, dtype="i4"), by_class),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "keys"])
-
-    schema = "doc_id bigint, n_shingles bigint, digest binary, keys array<struct<extra: int, keys: array<bigint>>>"
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest"])
+
+    schema = "doc_id bigint, n_shingles bigint, digest binary"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, schema)
 
 
+def document_keys(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The shared keys of each document: doc_id, extra (keys of the class it can do without), key.
+
+    There are about as many keys as a fifth of the words or fewer, so they are worked out
+    again where they are needed, not stored.
+    """
+
+    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, extras, found = [], [], []
+            for doc_id, text in zip(*batch.columns):
+                for extra, some in shared_keys(shingles(text.as_py(), words), percent):
+                    ids.append(doc_id.as_py())
+                    extras.append(extra)
+                    found.append(some)
+            ends = np.cumsum([0, *map(len, found)], dtype="i4")
+            flat = np.concatenate([np.zeros(0, dtype="u8"), *found]).view("i8")
+            columns = [pa.array(ids, pa.int64()), pa.array(extras, pa.int32()), pa.ListArray.from_arrays(ends, flat)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "extra", "keys"])
+
+    named = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    by_class = named.mapInArrow(keys, "doc_id bigint, extra int, keys array<bigint>")
+    return by_class.select("doc_id", "extra", F.explode("keys").alias("key"))
+
+
 def with_shared_keys(keyed: DataFrame) -> DataFrame:
     """``keyed`` where other rows have the same key, with their number n and ``first`` doc_id."""
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    return attach(keyed, materialize(shared.where("n > 1")), "key", "n")
+    return keyed.join(materialize(shared.where("n > 1")), "key")
 
 
-def connected_by_keys(sets: DataFrame) -> DataFrame:
+def connected_by_keys(keyed: DataFrame) -> DataFrame:
     """The part of each document that shares a key with another: doc_id, part.
 
     Each document first leaves out its most common keys, as many as it can without
     losing a similar one.  Otherwise common shingles would connect most of a large table.
     """
-    classes = sets.where("doc_id is not null").select("doc_id", F.explode("keys").alias("class"))
-    keyed = classes.select("doc_id", "class.extra", F.explode("class.keys").alias("key"))
     common_first = Window.partitionBy("doc_id", "extra").orderBy(F.desc("n"), "key")
     ranked = with_shared_keys(keyed).withColumn("rank", F.row_number().over(common_first))
     telling = materialize(ranked.where("rank > extra").select("doc_id", "key"))
@@ -204,10 +214,10 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     doc_id of its group).  Rows with the same doc_id are in the same group.  A row
     without doc_id links only with equal sets.
     """
-    sets = materialize(shingled(documents, words, percent))
+    sets = materialize(shingled(documents, words))
     same = sets.where("digest is not null").groupBy("digest", "n_shingles")
     same = materialize(same.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
-    parts = connected_by_keys(sets)
+    parts = connected_by_keys(document_keys(documents, words, percent))
     firsts = same.select(F.col("first").alias("doc_id"), "n_shingles")
     candidates = materialize(parts.join(firsts, "doc_id"))
     links = similar_pairs(documents, candidates, words, percent)
@@ -215,7 +225,7 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     named = same.join(groups, "first", "left").select(
         "digest", "n", F.coalesce("component", "first").alias("component_id")
     )
-    full = attach(sets.drop("keys"), materialize(named), "digest", "n")
+    full = attach(sets, materialize(named), "digest", "n")
     empty = sets.where("digest is null").withColumn("component_id", F.col("doc_id"))
     columns = ["doc_id", "n_shingles", "component_id"]
     return full.select(columns).unionByName(empty.select(columns))
