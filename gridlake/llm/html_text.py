@@ -5,7 +5,8 @@ described by its tag path and its words, both hashed to short vectors.  A
 bidirectional LSTM reads the sequence from both sides, so that it labels a block in
 the context of the whole page.  It is trained on pages of the same table: tags and
 class names which say what they hold give the labels, and blocks without such hints
-have none.
+have none.  It also reads each
+training page with those names hidden, so that it learns to tell main text by words, length and neighbours.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 #: blocks it reads at once then.  A page with more blocks is read by itself.
 TRAINING_PAGES = 400
 STEP_PAGES, STEP_BLOCKS = 32, 6400
+LEAST_STEPS = 200
 HIDDEN = 16
 PATH_BITS, WORD_BITS = 64, 32
 BATCH = 64
@@ -32,6 +34,10 @@ BATCH = 64
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is no text of the page.
 SILENT = set("head script style template noscript svg iframe object".split())
+#: Elements that may stand in a head; any other one ends it.
+HEAD = set("head title meta link base script style template noscript".split())
+#: Elements of a page's text, which end a drawing that was never closed.
+TEXT = set("article aside div footer form h1 h2 h3 h4 h5 h6 header li main nav ol p section table ul".split())
 #: Elements inside a line of text; all others start a new block.
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -71,7 +77,17 @@ class Blocks(HTMLParser):
             if last == tag:
                 break
 
+    def end_silence(self, tag: str) -> None:
+        """Close elements without text that ``tag`` can't be a part of."""
+        names = [t for t, _ in self.path]
+        if "head" in names and tag not in HEAD and not set(names) & (SILENT - {"head"}):
+            self.pop("head")
+        elif "svg" in names and "foreignobject" not in names and tag in TEXT:
+            self.pop("svg")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent:
+            self.end_silence(tag)
         if tag not in INLINE:
             self.flush()
             if any(t == "p" for t, _ in self.path):
@@ -201,7 +217,8 @@ class Labeller:
     def train(self, pages: list[np.ndarray], labels: list[np.ndarray], epochs: int = 12) -> None:
         """Fit to labels (NaN: unknown) with Adam."""
         rng, step, memory = np.random.default_rng(11), 0, {}
-        for _ in range(epochs):
+        steps = len(list(self.steps(np.arange(len(pages)), pages)))
+        for _ in range(max(epochs, LEAST_STEPS // steps)):
             order = rng.permutation(len(pages))
             for chosen in self.steps(order, pages):
                 x, mirror = self.padded([pages[i] for i in chosen])
@@ -242,14 +259,31 @@ def page_vectors(found: list[tuple[str, list[str]]]) -> np.ndarray:
     return np.array([vector(*b) for b in found]).reshape(-1, PATH_BITS + WORD_BITS + 1)
 
 
+def without_hints(found: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
+    """Blocks as they would be in a page whose names don't tell what they hold."""
+    plain = set("html body div p h1 h2 h3 h4 h5 h6 ul ol li table tr td a span blockquote pre".split())
+    return [(text, [n if n in plain else "div" for n in names]) for text, names in found]
+
+
+def sample_pages(pages: DataFrame) -> list[str]:
+    """At most ``TRAINING_PAGES`` whole pages, chosen by hash.
+
+    The hashes are compared first, so that only the chosen pages reach the driver.
+    """
+    hashed = pages.where("html is not null").select(F.xxhash64("html").alias("hash"), "html")
+    least = [row.hash for row in hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).collect()]
+    chosen = hashed.where(F.col("hash") <= (least[-1] if least else 0)).groupBy("hash").agg(F.min("html").alias("html"))
+    return [row.html for row in chosen.orderBy("hash").collect()]
+
+
 def train_labeller(pages: DataFrame) -> Labeller:
-    """Fit a labeller to at most ``TRAINING_PAGES`` whole pages, chosen by hash."""
-    chosen = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(TRAINING_PAGES)
-    sample = [b for row in chosen.collect() if (b := blocks(row.html))]
+    """Fit a labeller to a bounded sample of whole pages, each as it is and without telling names."""
+    sample = [b for html in sample_pages(pages) if (b := blocks(html))]
     labeller = Labeller()
     if sample:
         labels = [np.array([hint(names) for _, names in b]) for b in sample]
-        labeller.train([page_vectors(b) for b in sample], labels)
+        vectors = [page_vectors(b) for b in sample] + [page_vectors(without_hints(b)) for b in sample]
+        labeller.train(vectors, labels + labels)
     return labeller
 
 

@@ -273,6 +273,35 @@ def test_labeller_learns_from_the_end_of_long_pages(spark):
     assert {r.text for r in html_text.main_text(pages).collect()} == {expected}
 
 
+def test_articles_survive_heads_and_drawings_without_an_end(spark):
+    page = "<html><head><title>t</title><style>x{{}}</style>{}<nav>Menu</nav><article><p>One {}<svg><path d='1'>{}<p>Two</article>"
+    made = [(i, "u", page.format("<body>" if i % 2 else "", i, "</svg>" if i % 3 else "")) for i in range(40)]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.main_text(pages).collect()} == {i: f"One {i}\n\nTwo" for i in range(40)}
+
+
+def test_labeller_without_telling_names():
+    r = random.Random(4)
+
+    def page(named: bool) -> tuple[str, str]:
+        text = [" ".join(r.choices("river stone light winter field bridge".split(), k=r.randrange(15, 40))) for _ in range(4)]
+        menu = "".join(f"<li>{w}</li>" for w in r.sample("Home News Sport About Contact Login".split(), 4))
+        a, b, c = ("nav", "article", "footer") if named else ("div", "div", "div")
+        body = "".join(f"<p>{t}</p>" for t in text)
+        return f"<{a}><ul>{menu}</ul></{a}><{b}>{body}</{b}><{c}><p>All rights reserved</p></{c}>", "\n\n".join(text)
+
+    seen = [html_text.blocks(page(True)[0]) for _ in range(150)]
+    labels = [np.array([html_text.hint(names) for _, names in b]) for b in seen]
+    labeller = html_text.Labeller()
+    vectors = [html_text.page_vectors(x) for b in seen for x in (b, html_text.without_hints(b))]
+    labeller.train(vectors, [x for x in labels for _ in range(2)])
+    held_out = [page(False) for _ in range(50)]
+    found = [html_text.blocks(html) for html, _ in held_out]
+    kept = labeller.label([html_text.page_vectors(b) for b in found])
+    right = ["\n\n".join(t for (t, _), k in zip(b, keep) if k) == text for b, keep, (_, text) in zip(found, kept, held_out)]
+    assert np.mean(right) >= 0.95
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     for result in (
