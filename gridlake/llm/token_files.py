@@ -186,23 +186,20 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
-def encode_words(rows: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def encoded_rows(
+    batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int
+) -> Iterator[tuple[int, int, bytes]]:
     """part, doc_id and text to part, doc_id and ids: those of the text and ``end_id``."""
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part, doc_id, texts = batch.slice(start, ROWS_AT_ONCE).columns
-                ids = pa.array((i + end for i in encoder.encode_stream(t.as_py() for t in texts)), pa.binary())
-                yield pa.RecordBatch.from_arrays([part, doc_id, ids], ["part", "doc_id", "ids"])
-        encoder.forget()  # the worker lives on, with other tasks
-
-    key = rows.schema["doc_id"].dataType.simpleString()
-    return rows.select("part", "doc_id", "text").mapInArrow(encode, f"part int, doc_id {key}, ids binary")
+    encoder, end = word_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part, doc_id, texts = batch.slice(start, ROWS_AT_ONCE).columns
+            ids = encoder.encode_stream(t.as_py() for t in texts)
+            yield from zip(part.to_pylist(), doc_id.to_pylist(), (i + end for i in ids))
+    encoder.forget()  # the worker lives on, with other tasks
 
 
-def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _segments(rows: Iterable[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
     """Segments of sorted rows (part, doc_id, ids)."""
     part, number, doc_ids, ids, size = None, 0, [], [], 0
 
@@ -219,14 +216,13 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.list_(level)]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
-    for batch in batches:
-        for at, doc_id, found in zip(*(column.to_pylist() for column in batch.columns)):
-            if doc_ids and (at != part or size >= 4 * SEGMENT_IDS):
-                yield segment()
-                number, doc_ids, ids, size = (number + 1 if at == part else 0), [], [], 0
-            part, size = at, size + len(found)
-            doc_ids.append(doc_id)
-            ids.append(found)
+    for at, doc_id, found in rows:
+        if doc_ids and (at != part or size >= 4 * SEGMENT_IDS):
+            yield segment()
+            number, doc_ids, ids, size = (number + 1 if at == part else 0), [], [], 0
+        part, size = at, size + len(found)
+        doc_ids.append(doc_id)
+        ids.append(found)
     if doc_ids:
         yield segment()
 
@@ -247,9 +243,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     placed = documents.select(
         place(first, np.array(cuts, dtype="int64")).alias("part"), "doc_id", "text"
     )
-    encoded = encode_words(placed, tokenizer, end_id)
-    in_order = encoded.repartition(len(cuts) + 1, "part").sortWithinPartitions("part", "doc_id")
-    in_order.mapInArrow(_segments, SEGMENT).write.parquet(path)
+    in_order = placed.repartition(len(cuts) + 1, "part").sortWithinPartitions("part", "doc_id")
+
+    def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _segments(encoded_rows(batches, tokenizer, end_id))
+
+    in_order.mapInArrow(segments, SEGMENT).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
