@@ -25,6 +25,7 @@ from gridlake.operators.quality import unknown_region_codes
 from gridlake.operators.temporal import yearly_to_monthly
 from gridlake.plans.inputs import RawInputs
 from gridlake.plans.lake import Lake, LoadRejected, region_violations, regions_from_shapes
+from gridlake.sources import netcdf
 from gridlake.sources.audit import audit_source_files
 
 
@@ -99,6 +100,33 @@ def load_grid_values(lake: Lake, raw: RawInputs, variables: list[str] | None = N
     )
 
 
+def load_declared_files(lake: Lake, files: DataFrame) -> DataFrame:
+    """Load the variables that NetCDF files are declared to hold, whatever their names.
+
+    New variables are registered with the unit and description of their first declaration
+    by path.  Values of the greatest path win, then those of the latest time.  Files that
+    can't be read give no facts; ``_quarantine/unreadable_files`` has them with a reason, and
+    ``_quarantine/absent_variables`` the declared variables that a file lacks.
+
+    Returns the quarantined files: path, reason.
+    """
+    files = files.select("path", "content", "declared")
+    plans = lake.stage(netcdf.planned(files).select("path", "declared", "plan.problem", "plan.variables"), "plans")
+    declared = plans.select("path", F.posexplode("declared").alias("pos", "v")).where("v.name is not null")
+    first = declared.groupBy(F.col("v.name").alias("name")).agg(F.min_by("v", F.struct("path", "pos")).alias("v"))
+    known = lake.read("var_types")
+    numbered = dims.assign_ids_after(known.select("name", "id"), first, "name")
+    new = numbered.join(first, "name").join(known.select("name"), "name", "left_anti")
+    lake.append("var_types", lake.stage(new.select("id", "name", "v.unit", "v.description"), "var_types"))
+
+    unreadable = plans.where("problem is not null").select("path", F.col("problem").alias("reason"))
+    absent = plans.select("path", F.explode("variables").alias("v")).where("not v.found").select("path", "v.name")
+    for name, rows in (("unreadable_files", unreadable), ("absent_variables", absent)):
+        rows.write.mode("append").parquet(f"{lake.root}/_quarantine/{name}")
+    lake.append("grid_values", fx.grid_facts(fx.with_day(netcdf.declared_values(files))))
+    return unreadable
+
+
 def monthly_population_facts(raw: RawInputs) -> DataFrame:
     """Yearly population expanded to monthly facts on grid cells.
 

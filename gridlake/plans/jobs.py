@@ -117,6 +117,15 @@ def load_grid_values_monthly_job(spark: SparkSession, data_dir: str) -> DataFram
     return lake.read("grid_values")
 
 
+def load_declared_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every variable that the lake's NetCDF files are declared to hold."""
+    from gridlake.plans.ingest import load_declared_files
+
+    lake = new_lake(spark)
+    load_declared_files(lake, RawInputs(spark, data_dir).table("cube_files"))
+    return lake.read("grid_values")
+
+
 def load_region_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the regional cube as long facts for known region codes."""
     from gridlake.plans.ingest import load_region_values

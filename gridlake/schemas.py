@@ -90,6 +90,18 @@ INPUTS: dict[str, StructType] = {
             StructField("content", BinaryType()),
         ]
     ),
+    "cube_files": StructType(
+        [
+            StructField("path", StringType()),
+            StructField("size", LongType()),
+            StructField("modified", TimestampNTZType()),
+            StructField("content", BinaryType()),
+            StructField(
+                "declared",
+                ArrayType(StructType([StructField(n, StringType()) for n in ("name", "unit", "description")])),
+            ),
+        ]
+    ),
     "value_requests": StructType(
         [
             StructField("request_id", LongType()),
