@@ -26,7 +26,7 @@ from gridlake.functions.timeparts import (stamp,
 from gridlake.operators import clusters, dimensions as dims, quality, spatial, stats, temporal
 from gridlake.operators import facts as fx
 from gridlake.operators import filters as flt
-from gridlake.plans import publish, queries
+from gridlake.plans import publish, queries, reports
 from gridlake.plans.inputs import RawInputs
 from gridlake.plans.lake import Lake, project_region_attrs, regions_from_shapes
 from gridlake.session import new_run_dir, shared_dir
@@ -151,6 +151,19 @@ def append_checked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.append_checked(batch)
 
 
+def append_region_checked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a raw regional delivery all or nothing; returns the violations."""
+    raw = RawInputs(spark, data_dir)
+    lake = new_lake(spark)
+    lake.load_regions(raw.table("region_shapes"))
+    lake.append("var_types", raw.var_types().where(F.col("name").isin("t2m", "tp", "R0")))
+    months = spark.range(36).select(F.add_months(F.lit(dt.date(2016, 1, 1)), F.col("id").cast("int")).alias("obs_date"))
+    lake.append("time_points", dims.time_points(months))
+    delivered = raw.table("region_cube").withColumnRenamed("NUTS_ID", "nuts_id")
+    long = fx.cube_to_long(delivered, fx.REGION_VARIABLES, ["src_file", "time", "nuts_id"])
+    return lake.append_region_checked(fx.with_day(long))
+
+
 def reload_regions_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload shapes into a filled lake: regional facts go, grid facts stay."""
     from gridlake.plans.ingest import load_region_values
@@ -303,6 +316,26 @@ def _zonal(raw: RawInputs, variables: list[str]) -> DataFrame:
     return stats.zonal_means(facts, member)
 
 
+def population_at_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store R0 and monthly population, then count people at risk from the stored tables."""
+    from gridlake.plans.ingest import load_grid_values, monthly_population_facts
+
+    raw = RawInputs(spark, data_dir)
+    lake = new_lake(spark)
+    lake.load_regions(raw.table("region_shapes"))
+    lake.append("grid_points", raw.grid_points())
+    lake.append("var_types", spark.createDataFrame([(1, "R0", "1", None)], schemas.VAR_TYPES))
+    load_grid_values(lake, raw, ["R0"])
+    lake.append("grid_values", monthly_population_facts(raw))
+    lake.index_regions()
+    return reports.population_at_risk(lake)
+
+
+def map_overviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gridded variable and month on coarser blocks."""
+    return reports.map_overviews(RawInputs(spark, data_dir).grid_facts())
+
+
 def zonal_region_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean t2m and R0 over each region's grid points."""
     return _zonal(RawInputs(spark, data_dir), ["t2m", "R0"])

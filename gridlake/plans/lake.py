@@ -23,7 +23,8 @@ from pyspark.sql.utils import AnalysisException
 
 from gridlake import schemas
 from gridlake.functions.geo import geometry_bounds
-from gridlake.operators.facts import GRID_KEY
+from gridlake.operators.facts import GRID_KEY, REGION_KEY
+from gridlake.operators.spatial import region_membership
 
 
 class LoadRejected(ValueError):
@@ -139,6 +140,41 @@ def fact_violations(
     return out
 
 
+def region_fact_violations(
+    batch: DataFrame, regions: DataFrame, time_points: DataFrame, var_types: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Why a batch of regional facts may not be appended.
+
+    * ``missing_value``: facts of a key without a value (NULL or NaN);
+    * ``duplicate``: a key held by two or more batch rows;
+    * ``stored_duplicate``: a batch key that is stored already;
+    * ``orphan_variable``, ``orphan_time``, ``orphan_region``: not in the lake.
+
+    ``n`` counts the batch rows involved.  Columns as ``schemas.REGION_VIOLATIONS``.
+    """
+    missing = F.col("value").isNull() | F.isnan("value")
+    keys = batch.groupBy(*REGION_KEY).agg(F.count("*").alias("rows"), F.count_if(missing).alias("missing"))
+
+    def told(df: DataFrame, kind: str, n: str) -> DataFrame:
+        present = [F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in batch.select(*REGION_KEY).dtypes]
+        return df.select(F.lit(kind).alias("kind"), *present, F.col(n).alias("n"))
+
+    found = told(keys.where("missing > 0"), "missing_value", "missing")
+    found = found.unionByName(told(keys.where("rows > 1"), "duplicate", "rows"))
+    clash = keys.join(stored.select(*REGION_KEY), REGION_KEY, "left_semi")
+    found = found.unionByName(told(clash, "stored_duplicate", "rows"))
+    references = {
+        "orphan_variable": var_types.select(F.col("name").alias("var_name")),
+        "orphan_time": time_points.select("obs_date"),
+        "orphan_region": regions.select("nuts_id"),
+    }
+    for kind, known in references.items():
+        (column,) = known.columns
+        used = keys.groupBy(column).agg(F.sum("rows").alias("rows"))
+        found = found.unionByName(told(used.join(known, column, "left_anti"), kind, "rows"))
+    return found
+
+
 class Lake:
     """The six stored tables below ``root``."""
 
@@ -334,6 +370,27 @@ class Lake:
             self.append("grid_values", batch)
         return violations
 
+    def append_region_checked(self, batch: DataFrame) -> DataFrame:
+        """Append regional facts all or nothing; returns the blocking violations."""
+        batch = self.stage(batch.select(*[f.name for f in schemas.REGION_VALUES]), "append")
+        tables = [self.read(t) for t in ("regions", "time_points", "var_types", "region_values")]
+        violations = self.stage(region_fact_violations(batch, *tables), "violations")
+        if violations.isEmpty() and not batch.isEmpty():
+            self.append("region_values", batch)
+        return violations
+
+    def index_regions(self) -> None:
+        """Store which grid points each region covers, so that reports needn't search again.
+
+        To be called after regions or grid points have changed.
+        """
+        cells = region_membership(self.read("grid_points"), self.read("regions"))
+        cells.sortWithinPartitions("latitude", "longitude").write.mode("overwrite").parquet(f"{self.root}/_index/region_cells")
+
+    def region_cells(self) -> DataFrame:
+        """The grid points that each region covers: nuts_id, grid_id, latitude, longitude."""
+        return self.spark.read.schema(schemas.REGION_CELLS).parquet(f"{self.root}/_index/region_cells")
+
     def cascade_delete(self, var_names: list[str]) -> None:
         """Remove variables and every fact that references them.
 

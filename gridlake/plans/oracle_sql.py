@@ -624,6 +624,39 @@ SELECT m.nuts_id, CAST(s.year AS INTEGER) AS year, count(*) AS n_cells,
 FROM season s JOIN membership m ON m.latitude = s.latitude AND m.longitude = s.longitude
 GROUP BY m.nuts_id, s.year"""
 
+POPULATION_AT_RISK = "WITH " + GRID_FACTS + "," + _membership("true") + """,
+people AS (""" + LOAD_GRID_VALUES_MONTHLY + """),
+counted AS (
+  SELECT nuts_id, p.ym, p.value AS people, CASE WHEN r.value >= 1 THEN p.value ELSE 0 END AS risk
+  FROM membership m JOIN people p USING (latitude, longitude)
+  JOIN grid_facts r ON r.var_name = 'R0' AND r.obs_date = p.obs_date
+    AND r.latitude = p.latitude AND r.longitude = p.longitude
+  WHERE day(r.obs_date) = 1)
+SELECT nuts_id, ym, count(*) AS n_cells, sum(people) AS people, sum(risk) AS people_at_risk,
+       CASE WHEN sum(people) <> 0 THEN sum(risk) / sum(people) END AS share
+FROM counted GROUP BY nuts_id, ym"""
+
+MAP_OVERVIEWS = "WITH " + GRID_FACTS + """
+SELECT var_name, ym, size AS block_size, floor(latitude / size) * size AS south,
+       floor(longitude / size) * size AS west, count(*) AS n_cells, avg(value) AS mean_value,
+       min(value) AS min_value, max(value) AS max_value
+FROM grid_facts, (VALUES (CAST(0.5 AS DOUBLE)), (2.5), (10)) s(size)
+WHERE day(obs_date) = 1 AND abs(value) < 'infinity'
+GROUP BY ALL"""
+
+APPEND_REGION_CHECKED = """WITH batch AS (
+  SELECT 'R0' AS var_name, CAST(time AS DATE) AS obs_date, NUTS_ID AS nuts_id, R0 AS value FROM region_cube
+  UNION ALL SELECT 't2m_mean', CAST(time AS DATE), NUTS_ID, t2m_mean FROM region_cube)
+SELECT 'missing_value' AS kind, var_name, obs_date, nuts_id, count(*) AS n FROM batch
+WHERE value IS NULL OR CAST(value AS VARCHAR) IN ('nan', '-nan') GROUP BY ALL
+UNION ALL SELECT 'duplicate', var_name, obs_date, nuts_id, count(*) FROM batch GROUP BY ALL HAVING count(*) > 1
+UNION ALL SELECT 'orphan_variable', var_name, NULL, NULL, count(*) FROM batch
+WHERE var_name NOT IN ('t2m', 'tp', 'R0') GROUP BY ALL
+UNION ALL SELECT 'orphan_time', NULL, obs_date, NULL, count(*) FROM batch
+WHERE day(obs_date) <> 1 OR year(obs_date) NOT BETWEEN 2016 AND 2018 GROUP BY ALL
+UNION ALL SELECT 'orphan_region', NULL, NULL, nuts_id, count(*) FROM batch
+WHERE nuts_id NOT IN (SELECT NUTS_ID FROM region_shapes) GROUP BY ALL"""
+
 # job name -> SQL of its result
 BY_JOB: dict[str, str] = {
     "ingest_manifest": INGEST_MANIFEST,
@@ -693,6 +726,9 @@ BY_JOB: dict[str, str] = {
     "t2m_monthly_anomalies": T2M_MONTHLY_ANOMALIES,
     "region_rollup_check": REGION_ROLLUP_CHECK,
     "region_season_length": REGION_SEASON_LENGTH,
+    "population_at_risk": POPULATION_AT_RISK,
+    "map_overviews": MAP_OVERVIEWS,
+    "append_region_checked": APPEND_REGION_CHECKED,
 }
 
 # jobs whose row order is part of the result

@@ -218,6 +218,25 @@ VIOLATIONS = StructType(
     ]
 )
 
+REGION_VIOLATIONS = StructType(
+    [
+        StructField("kind", StringType()),
+        StructField("var_name", StringType()),
+        StructField("obs_date", DateType()),
+        StructField("nuts_id", StringType()),
+        StructField("n", LongType()),
+    ]
+)
+
+REGION_CELLS = StructType(
+    [
+        StructField("nuts_id", StringType()),
+        StructField("grid_id", LongType()),
+        StructField("latitude", DoubleType()),
+        StructField("longitude", DoubleType()),
+    ]
+)
+
 TABLE_COUNTS = StructType(
     [StructField("table_name", StringType()), StructField("row_count", LongType())]
 )
@@ -230,7 +249,9 @@ __all__ = [
     "PARTITION_COLUMNS",
     "SORT_COLUMNS",
     "REGIONS",
+    "REGION_CELLS",
     "REGION_VALUES",
+    "REGION_VIOLATIONS",
     "STORED",
     "TABLE_COUNTS",
     "TIME_POINTS",

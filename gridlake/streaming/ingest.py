@@ -1,21 +1,19 @@
 """Continuous ingest of cube rows into the lake's fact tables.
 
-Input files are read as a file stream with a declared schema.  Each
-micro-batch is reduced to one candidate per fact key (greatest source file,
-then latest time stamp) and merged into the stored facts with
-``foreachBatch``:
-
-* stored facts keep the winning row's ``src_file`` and ``time`` beside the
-  value, so a late or replayed batch can be compared with what is stored;
-* only the (var_name, ym) partitions the batch touches are rewritten
-  (dynamic partition overwrite, via a staging copy);
-* the merge is idempotent, so a micro-batch replayed after a failure or a
-  restart from the checkpoint gives the same table -- no loss, no repeats.
+Input files are read as a file stream with a declared schema.  Each micro-batch is
+reduced to one row per fact key (greatest source file, then latest time stamp) and
+added to a log of batches (:mod:`gridlake.plans.fact_log`):
+
+* stored facts keep the winning row's ``src_file`` and ``time`` beside the value, so
+  that a late correction can be compared with what is stored;
+* a batch writes only files of its own.  One that is replayed after a failure or a
+  restart replaces them, so there is no loss and no repeat wherever the job was stopped;
+* ``FactLog.compact`` puts batches together, apart from the stream.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from gridlake import schemas
 from gridlake.operators import dimensions as dims
 from gridlake.operators import facts as fx
+from gridlake.plans.fact_log import FactLog
 from gridlake.session import new_run_dir
 from gridlake.sources.tables import input_glob, read_input
 
@@ -38,59 +37,9 @@ GRID_STREAM_INPUT = StructType(
 )
 
 
-def _winners(candidates: DataFrame, key: list[str], extra: list[str]) -> DataFrame:
-    """Per key, the whole winning row (greatest src_file, then latest time)."""
-    order = F.struct("src_file", "time")
-    best = F.max_by(F.struct("value", "src_file", "time"), order).alias("w")
-    return candidates.groupBy(*key, *extra).agg(best).select(
-        *key, *extra, F.col("w.value").alias("value"), F.col("w.src_file").alias("src_file"), F.col("w.time").alias("time")
-    )
-
-
-class FactMerger:
-    """Upserts micro-batches into a partitioned fact table by key."""
-
-    def __init__(self, spark: SparkSession, table_path: str, schema: StructType, key: list[str], partitions: list[str]):
-        self.spark = spark
-        self.path = table_path
-        self.schema = schema
-        self.key = key
-        self.partitions = partitions
-        self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partitions).parquet(table_path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def _stage(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` to a fresh staging folder beside the table; read it back."""
-        stage = f"{self.path.rsplit('/', 1)[0]}/_staging/{uuid.uuid4().hex[:12]}"
-        df.write.parquet(stage)
-        return self.spark.read.schema(self.schema).parquet(stage)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of candidate rows; repeated calls with it change nothing.
-
-        The batch may hold several rows per key (repeats, corrections).  Its
-        winners are resolved once (combined on each task before the shuffle)
-        and staged, so the micro-batch's input is read a single time.  Only
-        the partitions it touches are then merged with the stored rows and
-        rewritten, through a second staging copy because a job may not
-        overwrite the files it reads.
-        """
-        cols = [f.name for f in self.schema]
-        # columns that depend on the key alone (like ym) ride along with it
-        extra = [c for c in cols if c not in self.key and c not in ("value", "src_file", "time")]
-        new = self._stage(_winners(batch.select(*cols), self.key, extra).select(*cols))
-        # one row per (variable, month) or variable: bounded by the calendar
-        touched = new.select(*self.partitions).distinct()
-        stored = self.read().join(F.broadcast(touched), self.partitions, "left_semi")
-        merged = self._stage(_winners(stored.unionByName(new), self.key, extra).select(*cols))
-        laid_out = merged.hint("rebalance", *self.partitions).sortWithinPartitions(
-            *self.partitions, *[c for c in self.key if c not in self.partitions]
-        )
-        laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *self.partitions
-        ).parquet(self.path)
+def stream_name(checkpoint_dir: str) -> str:
+    """A name for the stream that a checkpoint folder belongs to, also after a restart."""
+    return hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
 def grid_batch_candidates(batch: DataFrame, lat_axis: DataFrame, lon_axis: DataFrame) -> DataFrame:
@@ -108,7 +57,7 @@ def run_grid_ingest(
     lake_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 16,
-) -> FactMerger:
+) -> FactLog:
     """Ingest every available cube file; restartable from ``checkpoint_dir``.
 
     ``grid_cube`` defines the grid (its latitude and longitude axes).  The
@@ -116,12 +65,12 @@ def run_grid_ingest(
     at its start are processed; running it again resumes where it stopped.
     """
     lat_axis, lon_axis = (a.cache() for a in dims.grid_axes(grid_cube))
-    merger = FactMerger(
+    log = FactLog(
         spark, f"{lake_dir}/grid_values", STREAM_GRID_FACTS, fx.GRID_KEY, ["var_name", "ym"]
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merger.merge(grid_batch_candidates(batch, lat_axis, lon_axis))
+        log.add(grid_batch_candidates(batch, lat_axis, lon_axis), stream_name(checkpoint_dir), batch_id)
 
     stream = (
         spark.readStream.schema(GRID_STREAM_INPUT)
@@ -135,7 +84,7 @@ def run_grid_ingest(
         .start()
     )
     q.awaitTermination()
-    return merger
+    return log
 
 
 def run_region_ingest(
@@ -145,10 +94,10 @@ def run_region_ingest(
     lake_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 16,
-) -> FactMerger:
+) -> FactLog:
     """Ingest regional cube files; rows with unknown codes go to a quarantine table."""
     codes = region_shapes.select(F.col("NUTS_ID").alias("nuts_id")).cache()
-    merger = FactMerger(
+    log = FactLog(
         spark, f"{lake_dir}/region_values", STREAM_REGION_FACTS, fx.REGION_KEY, ["var_name"]
     )
     quarantine = f"{lake_dir}/_quarantine/unknown_region_rows"
@@ -158,7 +107,7 @@ def run_region_ingest(
         unknown = batch.join(codes.withColumnRenamed("nuts_id", "NUTS_ID"), "NUTS_ID", "left_anti")
         # one folder per batch id: a replayed batch overwrites its own rows
         unknown.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        merger.merge(cand.join(codes, "nuts_id", "left_semi"))
+        log.add(cand.join(codes, "nuts_id", "left_semi"), stream_name(checkpoint_dir), batch_id)
 
     stream = (
         spark.readStream.schema(schemas.INPUTS["region_cube"])
@@ -172,24 +121,24 @@ def run_region_ingest(
         .start()
     )
     q.awaitTermination()
-    return merger
+    return log
 
 
 def stream_grid_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the climate and R0 cube files into grid facts; return the stored facts."""
     run = new_run_dir(spark, "stream-grid")
     source = input_glob(data_dir, ["climate_cube", "r0_cube"])
-    merger = run_grid_ingest(
+    log = run_grid_ingest(
         spark, source, read_input(spark, data_dir, "climate_cube"), f"{run}/lake", f"{run}/checkpoint"
     )
-    return merger.read().select(*[f.name for f in schemas.GRID_VALUES])
+    return log.read().select(*[f.name for f in schemas.GRID_VALUES])
 
 
 def stream_region_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the regional cube into regional facts; return the stored facts."""
     run = new_run_dir(spark, "stream-region")
     source = input_glob(data_dir, ["region_cube"])
-    merger = run_region_ingest(
+    log = run_region_ingest(
         spark, source, read_input(spark, data_dir, "region_shapes"), f"{run}/lake", f"{run}/checkpoint"
     )
-    return merger.read().select(*[f.name for f in schemas.REGION_VALUES])
+    return log.read().select(*[f.name for f in schemas.REGION_VALUES])
