@@ -23,7 +23,7 @@ from gridlake.functions.timeparts import (stamp,
     snap_to_month,
     time_parts,
 )
-from gridlake.operators import clusters, dimensions as dims, quality, spatial, stats, temporal
+from gridlake.operators import clusters, dimensions as dims, gaps, quality, spatial, stats, temporal
 from gridlake.operators import facts as fx
 from gridlake.operators import filters as flt
 from gridlake.plans import publish, queries, reports
@@ -336,6 +336,12 @@ def map_overviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.map_overviews(RawInputs(spark, data_dir).grid_facts())
 
 
+def fill_r0_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate R0 where only climate is known, with a check on held-back cells."""
+    raw = RawInputs(spark, data_dir)
+    return gaps.estimate_r0(gaps.cell_months(raw.grid_facts(["t2m", "tp", "R0"]), raw.lat_axis, raw.lon_axis))
+
+
 def zonal_region_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean t2m and R0 over each region's grid points."""
     return _zonal(RawInputs(spark, data_dir), ["t2m", "R0"])

@@ -174,6 +174,9 @@ def test_hyphenated_variable_survives_export_and_read_back(spark, scratch_dir):
     facts = spark.createDataFrame([("total-population", 201801, d, 40.0, 0.0, 1234.0)], schemas.GRID_VALUES)
     back = publish.export_cube(spark, facts, tp, lat, lon, vt, (2018, 1), None, None, None, os.path.join(scratch_dir, "x"))
     assert back.columns == ["time", "latitude", "longitude", "total-population"]
+    for frame in (back, spark.read.parquet(os.path.join(scratch_dir, "x"))):  # the second by the files' own schema
+        assert set(frame.schema["latitude"].metadata) == {"source", "created_at", "description"}
+        assert frame.schema["total-population"].metadata == {"unit": "persons", "description": "people per cell"}
     assert [tuple(r) for r in back.collect()] == [(d, 40.0, 0.0, 1234.0)]
 
 
