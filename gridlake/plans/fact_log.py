@@ -26,7 +26,8 @@ def winners(candidates: DataFrame, key: list[str], columns: list[str]) -> DataFr
     """Per key, the whole winning row (greatest src_file, then latest time)."""
     # columns that depend on the key alone (like ym) ride along with it
     fixed = key + [c for c in columns if c not in key and c not in ("value", "src_file", "time")]
-    best = F.max_by(F.struct("value", "src_file", "time"), F.struct("src_file", "time")).alias("w")
+    carried = [c for c in ("value", "src_file", "time") if c not in key]
+    best = F.max_by(F.struct(*carried), F.struct("src_file", "time")).alias("w")
     return candidates.groupBy(*fixed).agg(best).select(*fixed, "w.*").select(*columns)
 
 

@@ -27,6 +27,7 @@ from gridlake.operators import clusters, dimensions as dims, gaps, quality, spat
 from gridlake.operators import facts as fx
 from gridlake.operators import filters as flt
 from gridlake.plans import publish, queries, reports
+from gridlake.plans.deliveries import DeliveryLog
 from gridlake.plans.inputs import RawInputs
 from gridlake.plans.lake import Lake, project_region_attrs, regions_from_shapes
 from gridlake.session import new_run_dir, shared_dir
@@ -189,11 +190,9 @@ def cascade_delete_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("grid_values")
 
 
-def merge_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store first deliveries, then upsert the re-delivered values; report changes."""
-    raw = RawInputs(spark, data_dir)
-    lake = new_lake(spark)
-    cand = raw.grid_candidates(["t2m", "tp", "R0"])
+def _store_first_deliveries(lake: Lake, raw: RawInputs, variables: list[str]) -> DataFrame:
+    """Store each fact as first delivered; returns the facts that came again."""
+    cand = raw.grid_candidates(variables)
     key = ["var_name", "ym", "obs_date", "latitude", "longitude"]
     # one pass: a key's original delivery is its least file (latest stamp within
     # it), its re-delivery the greatest file (latest stamp within it)
@@ -207,11 +206,40 @@ def merge_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "deliveries",
     )
     lake.append("grid_values", per_key.select(*key, F.col("original").alias("value")))
-    late = per_key.where("redelivered").select(*key, F.col("latest").alias("value"))
+    return per_key.where("redelivered").select(*key, F.col("latest").alias("value"))
+
+
+def merge_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store first deliveries, then upsert the re-delivered values; report changes."""
+    lake = new_lake(spark)
+    late = _store_first_deliveries(lake, RawInputs(spark, data_dir), ["t2m", "tp", "R0"])
     changes = lake.merge_grid_facts(late)
     return changes.select("var_name", "obs_date", "latitude", "longitude", "old_value", "new_value")
 
 
+def update_region_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store first deliveries with their regional means, then correct both; report touched means."""
+    raw = RawInputs(spark, data_dir)
+    lake = new_lake(spark)
+    lake.load_regions(raw.table("region_shapes"))
+    lake.append("grid_points", raw.grid_points())
+    lake.index_regions()
+    late = _store_first_deliveries(lake, raw, ["t2m", "R0"])
+    lake.store_region_means()
+    return lake.correct_facts(late)
+
+
+def withdraw_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every file of 2018 back out of the stored facts; report what that changes."""
+    from gridlake.streaming.ingest import STREAM_GRID_FACTS
+
+    log = DeliveryLog(spark, new_run_dir(spark, "deliveries"), STREAM_GRID_FACTS, fx.GRID_KEY, ["var_name", "ym"])
+    log.add(RawInputs(spark, data_dir).grid_candidates(), "load", 0)
+    faulty = log.deliveries().where(F.col("src_file").contains("_2018_")).select("src_file").distinct()
+    changes = log.withdraw("files-of-2018", faulty)
+    return changes.select(*fx.GRID_KEY, "change", "old_value", "new_value")
+
+
 def ingest_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild of a lake from the manifest; row count per stored table."""
     from gridlake.plans.ingest import ingest_manifest

@@ -23,8 +23,10 @@ from pyspark.sql.utils import AnalysisException
 
 from gridlake import schemas
 from gridlake.functions.geo import geometry_bounds
+from gridlake.functions.timeparts import year_month
 from gridlake.operators.facts import GRID_KEY, REGION_KEY
 from gridlake.operators.spatial import region_membership
+from gridlake.operators.stats import month_start_facts, zonal_means
 
 
 class LoadRejected(ValueError):
@@ -391,6 +393,45 @@ class Lake:
         """The grid points that each region covers: nuts_id, grid_id, latitude, longitude."""
         return self.spark.read.schema(schemas.REGION_CELLS).parquet(f"{self.root}/_index/region_cells")
 
+    def region_means(self) -> DataFrame:
+        """The stored means over each region's grid points, by variable and month."""
+        return self.spark.read.schema(schemas.REGION_MEANS).parquet(f"{self.root}/_index/region_means")
+
+    def store_region_means(self, touched: DataFrame | None = None) -> None:
+        """Work out the regional means of the stored facts, from the first day of each month.
+
+        ``touched`` (var_name, ym) limits this to some months; the others stay as they are.
+        Without it all means are replaced, as is needed after facts were deleted or regions
+        indexed anew.
+        """
+        facts = month_start_facts(self.read("grid_values"))
+        if touched is not None:
+            facts = facts.join(F.broadcast(touched), ["var_name", "ym"], "left_semi")
+        means = zonal_means(facts, self.region_cells()).hint("rebalance", "var_name", "ym")
+        how = "static" if touched is None else "dynamic"
+        writer = means.write.mode("overwrite").option("partitionOverwriteMode", how)
+        writer.partitionBy("var_name", "ym").parquet(f"{self.root}/_index/region_means")
+
+    def correct_facts(self, incoming: DataFrame) -> DataFrame:
+        """Upsert grid facts and carry them into the stored regional means.
+
+        Means of every variable and month in ``incoming`` are worked out again from the stored
+        facts.  They don't depend on the order of corrections, and a call repeated after a stop
+        mends them even if the facts had been stored already.
+
+        Returns the means with at least one changed fact: nuts_id, var_name, ym, n_changed,
+        n_cells, old_mean, new_mean.
+        """
+        incoming = self.stage(incoming, "corrections")
+        changes = month_start_facts(self.merge_grid_facts(incoming)).withColumn("ym", year_month(F.col("obs_date")))
+        key = ["nuts_id", "var_name", "ym"]
+        hit = changes.join(self.region_cells(), ["latitude", "longitude"]).groupBy(*key).agg(F.count("*").alias("n_changed"))
+        before = self.region_means().select(*key, F.col("mean_value").alias("old_mean"))
+        hit = self.stage(hit.join(before, key, "left"), "touched_means")
+        self.store_region_means(incoming.select("var_name", "ym").distinct())
+        after = self.region_means().withColumnRenamed("mean_value", "new_mean")
+        return hit.join(after, key).select(*key, "n_changed", "n_cells", "old_mean", "new_mean")
+
     def cascade_delete(self, var_names: list[str]) -> None:
         """Remove variables and every fact that references them.
 

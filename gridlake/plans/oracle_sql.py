@@ -658,6 +658,29 @@ UNION ALL SELECT 'orphan_region', NULL, NULL, nuts_id, count(*) FROM batch
 WHERE nuts_id NOT IN (SELECT NUTS_ID FROM region_shapes) GROUP BY ALL"""
 
 # job name -> SQL of its result
+UPDATE_REGION_MEANS = "WITH " + GRID_FACTS + "," + _membership("true") + """,
+changes AS (""" + MERGE_CORRECTIONS + """)
+SELECT nuts_id, f.var_name, f.ym, count(c.var_name) AS n_changed, count(*) AS n_cells,
+       avg(CASE WHEN c.var_name IS NULL THEN f.value ELSE c.old_value END) AS old_mean, avg(f.value) AS new_mean
+FROM membership m JOIN grid_facts f ON f.latitude = m.latitude AND f.longitude = m.longitude
+LEFT JOIN changes c ON c.var_name = f.var_name AND c.obs_date = f.obs_date
+  AND c.latitude = f.latitude AND c.longitude = f.longitude
+WHERE f.var_name IN ('t2m', 'R0') AND day(f.obs_date) = 1
+GROUP BY nuts_id, f.var_name, f.ym HAVING count(c.var_name) > 0"""
+
+WITHDRAW_DELIVERY = "WITH " + GRID_FACTS + """,
+flagged AS (SELECT *, contains(src_file, '_2018_') AS gone FROM grid_cand),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY var_name, obs_date, latitude, longitude
+                               ORDER BY src_file DESC, time DESC) AS place_before,
+         row_number() OVER (PARTITION BY var_name, obs_date, latitude, longitude
+                            ORDER BY gone, src_file DESC, time DESC) AS place_after
+  FROM flagged)
+SELECT var_name, obs_date, latitude, longitude, CASE WHEN a.gone THEN 'removed' ELSE 'replaced' END AS change,
+       b.value AS old_value, CASE WHEN NOT a.gone THEN a.value END AS new_value
+FROM ranked b JOIN ranked a USING (var_name, obs_date, latitude, longitude)
+WHERE b.place_before = 1 AND a.place_after = 1 AND b.gone"""
+
 BY_JOB: dict[str, str] = {
     "ingest_manifest": INGEST_MANIFEST,
     "audit_source_files": AUDIT_SOURCE_FILES,
@@ -729,6 +752,8 @@ BY_JOB: dict[str, str] = {
     "population_at_risk": POPULATION_AT_RISK,
     "map_overviews": MAP_OVERVIEWS,
     "append_region_checked": APPEND_REGION_CHECKED,
+    "update_region_means": UPDATE_REGION_MEANS,
+    "withdraw_delivery": WITHDRAW_DELIVERY,
 }
 
 # jobs whose row order is part of the result

@@ -237,6 +237,16 @@ REGION_CELLS = StructType(
     ]
 )
 
+REGION_MEANS = StructType(
+    [
+        StructField("nuts_id", StringType()),
+        StructField("n_cells", LongType()),
+        StructField("mean_value", DoubleType()),
+        StructField("var_name", StringType()),
+        StructField("ym", IntegerType()),
+    ]
+)
+
 TABLE_COUNTS = StructType(
     [StructField("table_name", StringType()), StructField("row_count", LongType())]
 )
@@ -250,6 +260,7 @@ __all__ = [
     "SORT_COLUMNS",
     "REGIONS",
     "REGION_CELLS",
+    "REGION_MEANS",
     "REGION_VALUES",
     "REGION_VIOLATIONS",
     "STORED",
