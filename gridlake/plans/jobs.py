@@ -698,6 +698,13 @@ def export_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_netcdf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every gridded variable and month as a NetCDF file; list what the files hold."""
+    raw = RawInputs(spark, data_dir)
+    out = new_run_dir(spark, "netcdf")
+    return publish.export_netcdf(spark, raw.grid_facts(), raw.lat_axis, raw.lon_axis, raw.var_types(), out)
+
+
 def publish_grid_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON grid maps of every variable and month."""
     return publish.publish_grid_maps(RawInputs(spark, data_dir).grid_facts())

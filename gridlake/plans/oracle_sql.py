@@ -681,6 +681,13 @@ SELECT var_name, obs_date, latitude, longitude, CASE WHEN a.gone THEN 'removed'
 FROM ranked b JOIN ranked a USING (var_name, obs_date, latitude, longitude)
 WHERE b.place_before = 1 AND a.place_after = 1 AND b.gone"""
 
+EXPORT_NETCDF = "WITH " + GRID_FACTS + "," + VARIABLES + """
+SELECT f.var_name, f.ym, v.unit, v.description, ['created_at', 'description', 'source'] AS global_attributes,
+       (SELECT count(*) FROM lat_axis) AS n_latitudes, (SELECT count(*) FROM lon_axis) AS n_longitudes,
+       count(*) AS n_values, min(f.value) AS min_value, max(f.value) AS max_value
+FROM grid_facts f LEFT JOIN var_types v ON v.name = f.var_name
+WHERE day(f.obs_date) = 1 GROUP BY ALL"""
+
 BY_JOB: dict[str, str] = {
     "ingest_manifest": INGEST_MANIFEST,
     "audit_source_files": AUDIT_SOURCE_FILES,
@@ -752,6 +759,7 @@ BY_JOB: dict[str, str] = {
     "population_at_risk": POPULATION_AT_RISK,
     "map_overviews": MAP_OVERVIEWS,
     "append_region_checked": APPEND_REGION_CHECKED,
+    "export_netcdf": EXPORT_NETCDF,
     "update_region_means": UPDATE_REGION_MEANS,
     "withdraw_delivery": WITHDRAW_DELIVERY,
 }
