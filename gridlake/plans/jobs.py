@@ -23,7 +23,7 @@ from gridlake.functions.timeparts import (stamp,
     snap_to_month,
     time_parts,
 )
-from gridlake.operators import clusters, dimensions as dims, gaps, quality, spatial, stats, temporal
+from gridlake.operators import clusters, dimensions as dims, forecast, gaps, quality, regrid, spatial, stats, temporal
 from gridlake.operators import facts as fx
 from gridlake.operators import filters as flt
 from gridlake.plans import publish, queries, reports
@@ -31,7 +31,7 @@ from gridlake.plans.deliveries import DeliveryLog
 from gridlake.plans.inputs import RawInputs
 from gridlake.plans.lake import Lake, project_region_attrs, regions_from_shapes
 from gridlake.session import new_run_dir, shared_dir
-from gridlake.sources import audit, cubes
+from gridlake.sources import audit, cubes, netcdf
 
 MAP_BOX = (50.0, 5.0, 45.0, 12.0)  # north, west, south, east
 SELECTION_BOX = (48.5, 2.0, 41.0, 9.5)
@@ -370,6 +370,21 @@ def fill_r0_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.estimate_r0(gaps.cell_months(raw.grid_facts(["t2m", "tp", "R0"]), raw.lat_axis, raw.lon_axis))
 
 
+def forecast_r0_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast R0 for every cell and month of 2020, with a check on 2019."""
+    raw = RawInputs(spark, data_dir)
+    return forecast.forecast_r0(forecast.cell_records(raw.grid_facts(["R0"]), raw.lat_axis, raw.lon_axis), 2020)
+
+
+def regrid_declared_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring t2m, tp and R0 from NetCDF files on another grid onto the lake's grid."""
+    raw = RawInputs(spark, data_dir)
+    wanted = F.filter("declared", lambda entry: entry["name"].isin("t2m", "tp", "R0"))
+    files = raw.table("cube_files").select("path", "content", wanted.alias("declared"))
+    facts = fx.grid_facts(fx.with_day(netcdf.declared_values(files)))
+    return regrid.regrid(facts, raw.lat_axis, raw.lon_axis)
+
+
 def zonal_region_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean t2m and R0 over each region's grid points."""
     return _zonal(RawInputs(spark, data_dir), ["t2m", "R0"])
