@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.llm.common import ascii_lower, attach, materialize
+from gridlake.llm.common import ascii_lower, attach, free_name, materialize
 
 BLOCK_BYTES = 4096
 
@@ -125,6 +125,7 @@ def drop_copies(documents: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha")
     )
     sha = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))).cast("binary"), 256)
-    rows = documents.withColumn("_sha", sha)
-    same = rows["doc_id"].eqNullSafe(kept["_kept_id"]) & (rows["_sha"] == kept["_kept_sha"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha"]).drop("_sha")
+    own = free_name(documents, "_sha")
+    rows = documents.withColumn(own, sha)
+    same = rows["doc_id"].eqNullSafe(kept["_kept_id"]) & (rows[own] == kept["_kept_sha"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", own]).drop(own)

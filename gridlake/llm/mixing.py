@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.llm.common import attach, materialize
+from gridlake.llm.common import attach, free_name, materialize
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -121,10 +121,11 @@ def mix(
     doc_id must be equal.
     """
     once_more = F.when((F.col("extra") > 0) & (2 * F.col("extra") >= F.col("size")), 1).otherwise(0)
-    plan = mixing_plan(documents, weights, max_epochs).select(
-        F.col("doc_id").alias("_id"), (F.col("epochs") + once_more).cast("int").alias("_copies"), "size"
+    key, copies, copy = (free_name(documents, name) for name in ("_id", "_copies", "_copy"))
+    plan = mixing_plan(documents, weights, max_epochs).where("size > 0").select(
+        F.col("doc_id").alias(key), (F.col("epochs") + once_more).cast("int").alias(copies)
     )
-    plan = plan.where("size > 0 and _copies > 0").select("_id", "_copies").dropDuplicates(["_id"])
-    rows = documents.join(plan, documents["doc_id"].eqNullSafe(plan["_id"]))
-    repeated = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    plan = plan.where(F.col(copies) > 0).dropDuplicates([key])
+    rows = documents.join(plan, documents["doc_id"].eqNullSafe(plan[key]))
+    repeated = rows.withColumn(copy, F.explode(F.sequence(F.lit(1), copies)))
     return repeated.select(*documents.columns)
