@@ -86,7 +86,7 @@ def region_violations(regions: DataFrame) -> DataFrame:
 
 
 def fact_violations(
-    batch: DataFrame, grid_points: DataFrame, time_points: DataFrame, stored: DataFrame | None = None
+    batch: DataFrame, grid_points: DataFrame, time_points: DataFrame, var_types: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Why a batch of grid facts may not be appended.
 
@@ -95,7 +95,9 @@ def fact_violations(
     * ``stored_duplicate``: a batch key already stored (only the stored
       partitions the batch touches are read);
     * ``orphan_point``: a distinct cell that is no grid point;
-    * ``orphan_time``: a distinct day that is not stored.
+    * ``orphan_time``: a distinct day that is not stored;
+    * ``orphan_variable``: a distinct variable that is not registered;
+    * ``missing_value``: a batch key with a value that is NULL or NaN.
 
     ``n`` counts the batch rows involved.  Columns as ``schemas.VIOLATIONS``.
     """
@@ -127,19 +129,22 @@ def fact_violations(
         F.lit(None).cast("double").alias("longitude"),
         "n",
     )
-    out = dup.unionByName(orphan_cells).unionByName(orphan_days)
-    if stored is not None:
-        # one row per (variable, month) of the batch: bounded by the calendar
-        touched = batch.select("var_name", "ym").distinct()
-        existing = stored.join(F.broadcast(touched), ["var_name", "ym"], "left_semi").select(*GRID_KEY)
-        clash = (
-            batch.groupBy(*GRID_KEY)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .join(existing, GRID_KEY, "left_semi")
-            .select(F.lit("stored_duplicate").alias("kind"), *GRID_KEY, "n")
-        )
-        out = out.unionByName(clash)
-    return out
+    names = batch.groupBy("var_name").agg(F.count(F.lit(1)).alias("n"))
+    unknown = names.join(F.broadcast(var_types.select(F.col("name").alias("var_name"))), "var_name", "left_anti")
+    orphan_names = unknown.withColumn("kind", F.lit("orphan_variable"))
+    missing = batch.where(F.col("value").isNull() | F.isnan("value")).groupBy(*GRID_KEY).agg(F.count(F.lit(1)).alias("n"))
+    missing = missing.select(F.lit("missing_value").alias("kind"), *GRID_KEY, "n")
+    # one row per (variable, month) of the batch: bounded by the calendar
+    touched = batch.select("var_name", "ym").distinct()
+    existing = stored.join(F.broadcast(touched), ["var_name", "ym"], "left_semi").select(*GRID_KEY)
+    clash = (
+        batch.groupBy(*GRID_KEY)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(existing, GRID_KEY, "left_semi")
+        .select(F.lit("stored_duplicate").alias("kind"), *GRID_KEY, "n")
+    )
+    out = dup.unionByName(orphan_cells).unionByName(orphan_days).unionByName(clash).unionByName(missing)
+    return out.unionByName(orphan_names, allowMissingColumns=True)
 
 
 def region_fact_violations(
@@ -359,13 +364,15 @@ class Lake:
         """Append grid facts all or nothing; returns the blocking violations.
 
         An empty batch is a no-op.  When any violation exists nothing is
-        written and the violations are returned for inspection.
+        written and the violations are returned for inspection.  Facts are stored
+        under the month of their own day, whatever ``ym`` the batch tells.
         """
-        batch = self.stage(batch.select(*[f.name for f in schemas.GRID_VALUES]), "append")
+        dated = batch.withColumn("ym", year_month(F.col("obs_date")))
+        batch = self.stage(dated.select(*[f.name for f in schemas.GRID_VALUES]), "append")
         if batch.limit(1).count() == 0:
             return self.spark.createDataFrame([], schemas.VIOLATIONS)
         violations = self.stage(
-            fact_violations(batch, self.read("grid_points"), self.read("time_points"), self.read("grid_values")),
+            fact_violations(batch, *(self.read(t) for t in ("grid_points", "time_points", "var_types", "grid_values"))),
             "violations",
         )
         if violations.limit(1).count() == 0:
@@ -374,7 +381,8 @@ class Lake:
 
     def append_region_checked(self, batch: DataFrame) -> DataFrame:
         """Append regional facts all or nothing; returns the blocking violations."""
-        batch = self.stage(batch.select(*[f.name for f in schemas.REGION_VALUES]), "append")
+        dated = batch.withColumn("ym", year_month(F.col("obs_date")))
+        batch = self.stage(dated.select(*[f.name for f in schemas.REGION_VALUES]), "append")
         tables = [self.read(t) for t in ("regions", "time_points", "var_types", "region_values")]
         violations = self.stage(region_fact_violations(batch, *tables), "violations")
         if violations.isEmpty() and not batch.isEmpty():

@@ -20,6 +20,7 @@ def _lake(spark, scratch_dir):
     lake.append("grid_points", spark.createDataFrame(
         [(1, 40.0, 0.0, "p"), (2, 40.0, 5.0, "p")], schemas.GRID_POINTS))
     lake.append("time_points", spark.createDataFrame([(1, D1, 2017, 1, 1)], schemas.TIME_POINTS))
+    lake.append("var_types", spark.createDataFrame([(1, "t2m", "K", None), (2, "tp", "m", None)], schemas.VAR_TYPES))
     return lake
 
 
@@ -50,6 +51,27 @@ def test_append_checked_appends_a_clean_batch_and_ignores_an_empty_one(spark, sc
     assert lake.read("grid_values").columns == [f.name for f in schemas.GRID_VALUES]
 
 
+def test_append_checked_needs_registered_names_and_values(spark, scratch_dir):
+    lake = _lake(spark, scratch_dir)
+    good = ("tp", 201701, D1, 40.0, 5.0, 0.0)
+    batch = _facts(spark, [
+        good,
+        ("t2m", 201701, D1, 40.0, 0.0, None),
+        ("t2m", 201701, D1, 40.0, 5.0, float("nan")),
+        ("dew", 201701, D1, 40.0, 0.0, 1.0),
+        ("dew", 201701, D1, 40.0, 5.0, 1.0),
+        (None, 201701, D1, 40.0, 5.0, 1.0),
+    ])
+    v = sorted((r.kind, r.var_name or "", r.longitude, r.n) for r in lake.append_checked(batch).collect())
+    assert v == [
+        ("missing_value", "t2m", 0.0, 1), ("missing_value", "t2m", 5.0, 1),
+        ("orphan_variable", "", None, 1), ("orphan_variable", "dew", None, 2),
+    ]
+    assert lake.read("grid_values").count() == 0
+    assert lake.append_checked(_facts(spark, [("tp", 190001, *good[2:])])).count() == 0  # the month of another day
+    assert [tuple(r) for r in lake.read("grid_values").collect()] == [good]
+
+
 def _shapes(spark, codes):
     square = [[[{"x": 0.0, "y": 0.0}, {"x": 1.0, "y": 0.0}, {"x": 1.0, "y": 1.0}, {"x": 0.0, "y": 0.0}]]]
     return spark.createDataFrame(
@@ -88,7 +110,6 @@ def test_replacing_a_table_ignores_the_session_overwrite_mode(spark, scratch_dir
 
 def test_cascade_delete_removes_only_that_variable(spark, scratch_dir):
     lake = _lake(spark, scratch_dir)
-    lake.append("var_types", spark.createDataFrame([(1, "t2m", "C", None), (2, "tp", "mm", None)], schemas.VAR_TYPES))
     lake.append("grid_values", _facts(spark, [("t2m", 201701, D1, 40.0, 0.0, 1.0), ("tp", 201701, D1, 40.0, 0.0, 2.0)]))
     lake.cascade_delete(["tp"])
     assert [r["name"] for r in lake.read("var_types").collect()] == ["t2m"]
