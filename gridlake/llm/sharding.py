@@ -1,15 +1,17 @@
 """Shards of near equal size by histogram sort.
 
-Rows have a sort key.  To find the keys that cut the table into parts of equal
-size, a set of candidate boundaries (probes) is compared with all rows, and the
-exact number of bytes and rows below each is counted, across all partitions.  The
-counts narrow each cut down to the interval between two probes, where the next
-round places its probes, until every cut is good enough.  Only then are the rows
-exchanged, once, straight to their final place.
+Rows have a sort key, and every partition first sorts its own keys.  To find the
+keys that cut the table into parts of equal size, a set of candidate boundaries
+(probes) is looked up in the sorted keys, and the exact number of bytes and rows
+between them is added up over all partitions.  The counts narrow each cut down to
+the interval between two probes, where the next round places its probes, until
+every cut is good enough.  Only then are the documents themselves exchanged, once,
+straight to their final part, and put in order there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +25,9 @@ from gridlake.llm.common import materialize
 TOLERANCE = 0.001
 #: Probes for each open cut in a round.
 PROBES = 32
-#: Shards with more rows are numbered in several parts.
+#: Shards with more rows or bytes are put in order in several parts.
 ROWS_PER_PART = 1_000_000
+BYTES_PER_PART = 256_000_000
 
 
 def place(key: Column, boundaries: np.ndarray) -> Column:
@@ -38,6 +41,27 @@ def place(key: Column, boundaries: np.ndarray) -> Column:
     return places(key)
 
 
+def histogram(rows: DataFrame, boundaries: np.ndarray) -> DataFrame:
+    """Bytes and rows between ``boundaries`` (ascending): place, size, n.
+
+    ``rows``: key, size; sorted by key in each partition, so that only the boundaries
+    are searched for.  Place i lies below boundary i; places without rows are left out.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, counts = np.zeros((2, len(boundaries) + 1), dtype="int64")
+        for batch in batches:
+            keys, size = (batch.column(name).to_numpy() for name in ("key", "size"))
+            ends = np.array([0, *np.searchsorted(keys, boundaries), len(keys)])
+            counts += np.diff(ends)
+            sizes += np.diff(np.concatenate([[0], np.cumsum(size)])[ends])
+        (used,) = counts.nonzero()
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, sizes[used], counts[used])], ["place", "size", "n"])
+
+    found = rows.select("key", "size").mapInArrow(count, "place long, size long, n long")
+    return found.groupBy("place").agg(F.sum("size").alias("size"), F.sum("n").alias("n"))
+
+
 @dataclass
 class Cut:
     """The interval of keys that holds a cut, and what lies below both ends."""
@@ -61,8 +85,8 @@ class Cut:
 def balanced_cuts(rows: DataFrame, parts: int) -> list[tuple[int, int]]:
     """``parts - 1`` ascending keys that cut ``rows`` into parts of equal size.
 
-    ``rows``: key (long, not null), size; materialized, as it is read in each
-    round.  Returns each key with the number of rows below it.  Rows with the
+    ``rows``: key (long, not null), size; sorted by key in each partition, and
+    materialized, as it is read in each round.  Returns each key with the number of rows below it.  Rows with the
     same key are never parted.
     """
     low, high, total, n = rows.agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*")).first()
@@ -73,11 +97,8 @@ def balanced_cuts(rows: DataFrame, parts: int) -> list[tuple[int, int]]:
         steps = range(1, PROBES + 1)
         probes = sorted({c.low + (c.high - c.low) * i // (PROBES + 1) for c in todo for i in steps})
         boundaries = np.array(probes, dtype="int64")
-        counted = rows.groupBy(place(F.col("key"), boundaries).alias("place")).agg(
-            F.sum("size").alias("size"), F.count("*").alias("n")
-        )
         sizes, counts = np.zeros((2, len(probes) + 1), dtype="int64")
-        for at, size, count in counted.collect():  # at most one row more than probes
+        for at, size, count in histogram(rows, boundaries).collect():  # at most one row more than probes
             sizes[at], counts[at] = size, count
         below, rows_below = np.cumsum(sizes).tolist(), np.cumsum(counts).tolist()
         for c in todo:
@@ -95,39 +116,36 @@ def balanced_cuts(rows: DataFrame, parts: int) -> list[tuple[int, int]]:
 
 
 def shard(documents: DataFrame, shards: int) -> DataFrame:
-    """Every document's shard, so that all shards hold nearly as many bytes.
+    """Every document in its shard, so that all shards hold nearly as many bytes.
 
     A document's size is the UTF-8 bytes of its text (none for null) plus one.
     Documents are ordered by a hash of their text, then of their doc_id: copies
     lie together, and a group is parted only where a shard is full.  Rows equal
     in both stay together.
 
-    Returns one row for each document: doc_id, size, text_crc32, shard (from 0) and
-    slot (its place in the shard, without gaps, from 0).
+    Returns the documents, moved to the place that they have in their shard: doc_id,
+    text, size, shard (from 0) and slot (the place, without gaps, from 0).
     """
     half = 32
     by_text = F.shiftleft(F.shiftright(F.xxhash64("text"), half), half)
     by_id = F.shiftrightunsigned(F.xxhash64("doc_id"), half)
-    rows = materialize(
-        documents.select(
-            "doc_id",
-            (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-            F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-            by_text.bitwiseOR(by_id).alias("key"),
-        )
-    )
-    parts_each = 1 + rows.count() // (shards * ROWS_PER_PART)
-    cuts = balanced_cuts(rows, shards * parts_each)
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    keyed = documents.select("doc_id", "text", size.alias("size"), by_text.bitwiseOR(by_id).alias("key"))
+    keys = materialize(keyed.select("key", "size").sortWithinPartitions("key"))
+    n, total = keys.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    parts_each = 1 + max(n // (shards * ROWS_PER_PART), total // (shards * BYTES_PER_PART))
+    cuts = balanced_cuts(keys, shards * parts_each)
     starts = [0, *(below for _, below in cuts)]
     offsets = [below - starts[i - i % parts_each] for i, below in enumerate(starts)]
     part = place(F.col("key"), np.array([key for key, _ in cuts], dtype="int64"))
+    moved = keyed.withColumn("part", part).repartitionById(shards * parts_each, F.col("part"))
     in_part = Window.partitionBy("part").orderBy("key", "doc_id")
-    placed = rows.withColumn("part", part).withColumn("slot", F.row_number().over(in_part) - 1)
+    placed = moved.withColumn("slot", F.row_number().over(in_part) - 1)
     offset = F.get(F.lit(np.array(offsets, dtype="int64")), F.col("part"))
     return placed.select(
         "doc_id",
+        "text",
         "size",
-        "text_crc32",
         F.floor(F.col("part") / parts_each).cast("int").alias("shard"),
         (F.col("slot") + offset).alias("slot"),
     )

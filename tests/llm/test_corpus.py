@@ -179,6 +179,20 @@ def test_token_counts_equal_the_library():
     assert [c.count(t) for t in texts()] == [len(library.encode(t or "")) for t in texts()]
 
 
+def test_documents_move_to_their_shard_in_order(docs, rows):
+    placed = sharding.shard(docs, 3).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.doc_id: r.text for r in placed} == {r.doc_id: r.text for r in docs.collect()}
+    assert all(r.task == r.shard for r in placed)
+    for number in range(3):
+        assert [r.slot for r in placed if r.shard == number] == list(range(sum(r.shard == number for r in placed)))
+
+
+def test_histogram_looks_boundaries_up_in_sorted_keys(spark):
+    keys = spark.range(0, 1000, 1, 4).select((F.col("id") * 7 % 1000).alias("key"), F.lit(2).cast("long").alias("size"))
+    found = sharding.histogram(keys.sortWithinPartitions("key"), np.array([0, 10, 10, 400, 2000]))
+    assert {tuple(r) for r in found.collect()} == {(1, 20, 10), (3, 780, 390), (4, 1200, 600)}
+
+
 def test_shards_are_even_and_numbered_without_gaps(docs, rows):
     slots, sizes = collections.defaultdict(list), collections.Counter()
     for r in sharding.shard(docs, 3).collect():
