@@ -9,6 +9,9 @@ from gridlake.functions.timeparts import year_month
 from gridlake.operators.components import materialize
 from gridlake.operators.dimensions import sized_broadcast
 
+#: Target points that one task works out, about; a day's map is never parted.
+POINTS_PER_TASK = 1_000_000
+
 
 def axis_weights(facts: DataFrame, targets: DataFrame, column: str) -> DataFrame:
     """Which lines of each variable's axis a target line is made of, and in what parts.
@@ -45,10 +48,13 @@ def regrid(facts: DataFrame, lat_axis: DataFrame, lon_axis: DataFrame) -> DataFr
     A target needs the facts at the nearest lines on either side, of the same day; one that lies
     on a line needs that line only.  Targets that lack one of them, or lie outside, give no row.
     Infinite values count as missing.  A fact is copied to the targets around it, so the rows
-    grow with the larger one of both grids.
+    grow with the larger one of both grids.  The facts of a day meet in one task before they are
+    copied, so the copies stay there.
     """
     finite = materialize(facts.where(F.abs("value") < float("inf")).select("var_name", "obs_date", "latitude", "longitude", "value"))
-    placed = finite
+    maps = finite.select("var_name", "obs_date").distinct().count()
+    tasks = 1 + maps * lat_axis.count() * lon_axis.count() // POINTS_PER_TASK
+    placed = finite.repartition(tasks, "var_name", "obs_date")
     for column, axis in (("latitude", lat_axis), ("longitude", lon_axis)):
         weights = materialize(axis_weights(finite, axis, column))
         weights = weights.select("var_name", column, *(F.col(c).alias(f"{column}_{c}") for c in ("target", "weight", "needed")))
