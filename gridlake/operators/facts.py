@@ -91,6 +91,15 @@ def restrict_to_keys(candidates: DataFrame, keys: DataFrame, columns: list[str])
     return candidates.join(sized_broadcast(k, k.count()), columns, "left_semi").select(*candidates.columns)
 
 
+def by_area(facts: DataFrame) -> DataFrame:
+    """Bring the rows of a variable, month and ``band`` of 10 degrees of latitude together.
+
+    Grouping by these and further columns, and writing the result partitioned by variable
+    and month, then needs no other exchange.
+    """
+    return facts.withColumn("band", F.floor(F.col("latitude") / 10)).repartition("var_name", "ym", "band")
+
+
 def latest_per_key(candidates: DataFrame, key: list[str]) -> DataFrame:
     """Per key, the value of the greatest src_file, ties broken by latest time.
 

@@ -192,20 +192,20 @@ def cascade_delete_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_first_deliveries(lake: Lake, raw: RawInputs, variables: list[str]) -> DataFrame:
     """Store each fact as first delivered; returns the facts that came again."""
-    cand = raw.grid_candidates(variables)
+    cand = fx.by_area(raw.grid_candidates(variables))
     key = ["var_name", "ym", "obs_date", "latitude", "longitude"]
     # one pass: a key's original delivery is its least file (latest stamp within
     # it), its re-delivery the greatest file (latest stamp within it)
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', time)")
     per_key = lake.stage(
-        cand.groupBy(*key).agg(
+        cand.groupBy(*key, "band").agg(
             F.min_by("value", F.struct("src_file", (-micros).alias("t"))).alias("original"),
             F.max_by("value", F.struct("src_file", "time")).alias("latest"),
             (F.min("src_file") != F.max("src_file")).alias("redelivered"),
-        ),
+        ).sortWithinPartitions(*key),
         "deliveries",
     )
-    lake.append("grid_values", per_key.select(*key, F.col("original").alias("value")))
+    lake.append("grid_values", per_key.select(*key, F.col("original").alias("value")), gathered=True)
     return per_key.where("redelivered").select(*key, F.col("latest").alias("value"))
 
 

@@ -244,7 +244,7 @@ class Lake:
 
     # ---- writes ------------------------------------------------------------
 
-    def _writer(self, table: str, df: DataFrame):
+    def _writer(self, table: str, df: DataFrame, gathered: bool = False):
         """Writer of ``table`` with its physical layout.
 
         Partitioned tables are rebalanced on their partition columns before
@@ -252,21 +252,21 @@ class Lake:
         merges small ones into files of the advisory size, instead of every
         task writing a small file into every partition it holds.  Rows are
         sorted by partition columns and then the table's sort columns, so
-        row groups cover narrow coordinate or date ranges.
+        row groups cover narrow coordinate or date ranges.  ``gathered`` rows lie
+        together by partition already and stay in their tasks.
         """
         cols = [f.name for f in schemas.STORED[table]]
         df = df.select(*cols)
         parts = schemas.PARTITION_COLUMNS.get(table)
         if not parts:
             return df.write
-        df = df.hint("rebalance", *parts).sortWithinPartitions(
-            *parts, *schemas.SORT_COLUMNS.get(table, [])
-        )
+        df = df if gathered else df.hint("rebalance", *parts)
+        df = df.sortWithinPartitions(*parts, *schemas.SORT_COLUMNS.get(table, []))
         return df.write.partitionBy(*parts)
 
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
+    def _write(self, table: str, df: DataFrame, mode: str, gathered: bool = False) -> None:
         # an overwrite replaces the whole table, also if the session's default is dynamic
-        writer = self._writer(table, df).mode(mode).option("partitionOverwriteMode", "static")
+        writer = self._writer(table, df, gathered).mode(mode).option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table))
         self._written.add(table)
 
@@ -284,8 +284,9 @@ class Lake:
         """Overwrite a whole table with ``df`` (which must not read the same table)."""
         self._write(table, df, "overwrite")
 
-    def append(self, table: str, df: DataFrame) -> None:
-        self._write(table, df, "append")
+    def append(self, table: str, df: DataFrame, gathered: bool = False) -> None:
+        """Add rows; ``gathered`` ones lie together by partition (see ``facts.by_area``)."""
+        self._write(table, df, "append", gathered)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh staging folder and read it back.

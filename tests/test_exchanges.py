@@ -31,3 +31,38 @@ def test_regridded_copies_stay_in_their_task(spark):
     found = regrid(facts, lat, lon)
     assert exchanges(found, "obs_date.*latitude") == 0
     assert {(r.latitude, r.longitude): r.value for r in found.collect()} == {(a, b): a + b for a in (0.5, 1.0) for b in (0.5, 1.0)}
+
+
+class Watched(Lake):
+    """A lake that counts the exchanges of what it stages and writes."""
+
+    def stage(self, df, name):
+        self.counted = {**getattr(self, "counted", {}), name: exchanges(df)}
+        return super().stage(df, name)
+
+    def _writer(self, table, df, *how, **more):
+        writer = super()._writer(table, df, *how, **more)
+        self.counted[table] = exchanges(writer._df)
+        return writer
+
+
+class Deliveries:
+    """Two files that tell the same cell, and one cell that comes once."""
+
+    def __init__(self, spark, name):
+        at = dt.datetime(2018, 5, 1)
+        rows = [("a", at, 1.0, 2.0, name, 5.0), ("b", at, 1.0, 2.0, name, 6.0), ("a", at, 45.0, 2.0, name, 7.0)]
+        kinds = "src_file string, time timestamp_ntz, latitude double, longitude double, var_name string, value double"
+        self.rows = fx.with_day(spark.createDataFrame(rows, kinds))
+
+    def grid_candidates(self, variables):
+        return self.rows.where(self.rows.var_name.isin(variables))
+
+
+@pytest.mark.parametrize("name", ["tp"])
+def test_first_deliveries_are_exchanged_once(spark, scratch_dir, name):
+    lake = Watched(spark, f"{scratch_dir}/lake", new=True)
+    late = jobs._store_first_deliveries(lake, Deliveries(spark, name), [name])
+    assert lake.counted == {"deliveries": 1, "grid_values": 0}
+    assert [(r.latitude, r.value) for r in late.collect()] == [(1.0, 6.0)]
+    assert {(r.latitude, r.value) for r in lake.read("grid_values").collect()} == {(1.0, 5.0), (45.0, 7.0)}
