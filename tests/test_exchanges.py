@@ -59,7 +59,7 @@ class Deliveries:
         return self.rows.where(self.rows.var_name.isin(variables))
 
 
-@pytest.mark.parametrize("name", ["tp"])
+@pytest.mark.parametrize("name", ["tp", "R0"])
 def test_first_deliveries_are_exchanged_once(spark, scratch_dir, name):
     lake = Watched(spark, f"{scratch_dir}/lake", new=True)
     late = jobs._store_first_deliveries(lake, Deliveries(spark, name), [name])
