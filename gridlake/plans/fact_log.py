@@ -46,11 +46,20 @@ class FactLog:
         empty.select("log_source", "log_batch").write.mode("ignore").parquet(f"{path}/commits")
         spark.createDataFrame([], VERSION).write.mode("ignore").parquet(f"{path}/versions")
 
-    def _put(self, facts: DataFrame, path: str) -> None:
-        """Write facts sorted by cell or region in files of the advisory size."""
+    def laid_out(self, candidates: DataFrame) -> DataFrame:
+        """The winners among ``candidates``, sorted by cell or region.
+
+        Rows are exchanged once: those of a stored partition and a band (10 degrees of latitude,
+        or an eighth of the keys) meet in a task, which finds the winners and can write them.
+        """
         inside = [c for c in self.key if c not in self.partitions]
-        laid_out = facts.hint("rebalance", *self.partitions).sortWithinPartitions(*self.partitions, *inside)
-        laid_out.write.mode("overwrite").partitionBy(*self.partitions).parquet(path)
+        band = F.floor(F.col("latitude") / 10) if "latitude" in self.key else F.pmod(F.hash(*inside), F.lit(8))
+        near = candidates.withColumn("band", band).repartition(*self.partitions, "band")
+        facts = winners(near, [*self.key, "band"], self.columns)
+        return facts.sortWithinPartitions(*self.partitions, *inside)
+
+    def _put(self, candidates: DataFrame, path: str) -> None:
+        self.laid_out(candidates).write.mode("overwrite").partitionBy(*self.partitions).parquet(path)
 
     def _commit(self, source: str, number: int) -> None:
         row = self.spark.createDataFrame([(source, number)], StructType(BATCH))
@@ -61,8 +70,7 @@ class FactLog:
 
         ``batch`` may have several rows for a key.  Its winners are found before they are written.
         """
-        facts = winners(batch, self.key, self.columns)
-        self._put(facts, f"{self.path}/batches/log_source={source}/log_batch={number}")
+        self._put(batch, f"{self.path}/batches/log_source={source}/log_batch={number}")
         self._commit(source, number)
 
     def _latest(self) -> tuple[int, str | None, dict[str, int]]:
@@ -100,7 +108,7 @@ class FactLog:
         for source, number in ends.items():
             finished = finished | ((F.col("log_source") == source) & (F.col("log_batch") <= number))
         new = f"bases/{uuid.uuid4().hex[:12]}"
-        self._put(winners(rows.where(finished), self.key, self.columns), f"{self.path}/{new}")
+        self._put(rows.where(finished), f"{self.path}/{new}")
         self._note(version + 1, new, ends)
 
     def _note(self, version: int, base: str, included: dict[str, int]) -> None:

@@ -66,3 +66,10 @@ def test_first_deliveries_are_exchanged_once(spark, scratch_dir, name):
     assert lake.counted == {"deliveries": 1, "grid_values": 0}
     assert [(r.latitude, r.value) for r in late.collect()] == [(1.0, 6.0)]
     assert {(r.latitude, r.value) for r in lake.read("grid_values").collect()} == {(1.0, 5.0), (45.0, 7.0)}
+
+
+def test_a_batch_of_the_log_is_exchanged_once(spark, scratch_dir):
+    log = FactLog(spark, f"{scratch_dir}/facts", STREAM_GRID_FACTS, fx.GRID_KEY, ["var_name", "ym"])
+    laid_out = log.laid_out(Deliveries(spark, "tp").rows)
+    assert exchanges(laid_out) == 1
+    assert {(r.latitude, r.value) for r in laid_out.collect()} == {(1.0, 6.0), (45.0, 7.0)}
