@@ -73,3 +73,7 @@ def test_a_batch_of_the_log_is_exchanged_once(spark, scratch_dir):
     laid_out = log.laid_out(Deliveries(spark, "tp").rows)
     assert exchanges(laid_out) == 1
     assert {(r.latitude, r.value) for r in laid_out.collect()} == {(1.0, 6.0), (45.0, 7.0)}
+
+
+def test_only_facts_of_first_days_are_exchanged_for_maps(spark, sf_small):
+    assert exchanges(job("publish_grid_maps")(spark, sf_small), "obs_date.*latitude") == 0
