@@ -29,6 +29,10 @@ from gridlake.operators.spatial import region_membership
 from gridlake.operators.stats import month_start_facts, zonal_means
 
 
+#: Keys of a batch that one task counts, about.
+KEYS_PER_TASK = 500_000
+
+
 class LoadRejected(ValueError):
     """A batch failed validation; nothing was written."""
 
@@ -101,12 +105,25 @@ def fact_violations(
 
     ``n`` counts the batch rows involved.  Columns as ``schemas.VIOLATIONS``.
     """
-    dup = (
-        batch.groupBy(*GRID_KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(F.lit("duplicate").alias("kind"), *GRID_KEY, "n")
+    # one row per (variable, month) of the batch: bounded by the calendar
+    touched = batch.select("var_name", "ym").distinct()
+    existing = stored.join(F.broadcast(touched), ["var_name", "ym"], "left_semi").select(*GRID_KEY).dropna()
+    missing = F.col("value").isNull() | F.isnan("value")
+    both = batch.select(*GRID_KEY, missing.alias("missing"), F.lit(False).alias("stored")).unionByName(
+        existing.select(*GRID_KEY, F.lit(False).alias("missing"), F.lit(True).alias("stored"))
     )
+    # keys are counted in tasks of bounded size, however large the files of the batch are
+    tasks = 1 + (batch.count() + existing.count()) // KEYS_PER_TASK
+    keys = both.repartition(tasks, *GRID_KEY).groupBy(*GRID_KEY).agg(
+        F.count_if(~F.col("stored")).alias("rows"), F.count_if("missing").alias("missing"), F.bool_or("stored").alias("stored")
+    )
+    problems = {
+        "duplicate": F.when(F.col("rows") > 1, F.col("rows")),
+        "stored_duplicate": F.when(F.col("stored") & (F.col("rows") > 0), F.col("rows")),
+        "missing_value": F.when(F.col("missing") > 0, F.col("missing")),
+    }
+    told = F.array(*(F.struct(F.lit(kind).alias("kind"), n.alias("n")) for kind, n in problems.items()))
+    by_key = keys.select(*GRID_KEY, F.inline(F.filter(told, lambda problem: problem["n"].isNotNull())))
     cells = batch.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
     orphan_cells = cells.join(
         grid_points.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti"
@@ -132,18 +149,7 @@ def fact_violations(
     names = batch.groupBy("var_name").agg(F.count(F.lit(1)).alias("n"))
     unknown = names.join(F.broadcast(var_types.select(F.col("name").alias("var_name"))), "var_name", "left_anti")
     orphan_names = unknown.withColumn("kind", F.lit("orphan_variable"))
-    missing = batch.where(F.col("value").isNull() | F.isnan("value")).groupBy(*GRID_KEY).agg(F.count(F.lit(1)).alias("n"))
-    missing = missing.select(F.lit("missing_value").alias("kind"), *GRID_KEY, "n")
-    # one row per (variable, month) of the batch: bounded by the calendar
-    touched = batch.select("var_name", "ym").distinct()
-    existing = stored.join(F.broadcast(touched), ["var_name", "ym"], "left_semi").select(*GRID_KEY)
-    clash = (
-        batch.groupBy(*GRID_KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(existing, GRID_KEY, "left_semi")
-        .select(F.lit("stored_duplicate").alias("kind"), *GRID_KEY, "n")
-    )
-    out = dup.unionByName(orphan_cells).unionByName(orphan_days).unionByName(clash).unionByName(missing)
+    out = by_key.select("kind", *GRID_KEY, "n").unionByName(orphan_cells).unionByName(orphan_days)
     return out.unionByName(orphan_names, allowMissingColumns=True)
 
 

@@ -77,3 +77,14 @@ def test_a_batch_of_the_log_is_exchanged_once(spark, scratch_dir):
 
 def test_only_facts_of_first_days_are_exchanged_for_maps(spark, sf_small):
     assert exchanges(job("publish_grid_maps")(spark, sf_small), "obs_date.*latitude") == 0
+
+
+def test_keys_of_a_batch_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr("gridlake.plans.lake.KEYS_PER_TASK", 1)
+    batch = spark.createDataFrame([("tp", 201805, DAY, 1.0, 2.0, v) for v in (3.0, None)], GRID_VALUES)
+    tables = [spark.createDataFrame([], s) for s in (GRID_POINTS, TIME_POINTS, VAR_TYPES)]
+    found = fact_violations(batch, *tables, batch.limit(1))
+    assert exchanges(found, "obs_date.*latitude") == 1
+    told = {r.kind: r.n for r in found.collect()}
+    orphans = {"orphan_point": 2, "orphan_time": 2, "orphan_variable": 2}
+    assert told == {"duplicate": 2, "stored_duplicate": 2, "missing_value": 1, **orphans}
