@@ -216,18 +216,9 @@ def validation_counts(raw: RawInputs) -> DataFrame:
     units = dims.flatten_variables(raw.table("source_manifest")).agg(
         F.count_if(F.col("unit").isNull()).alias("null_unit")
     )
-    checks = ["missing_value", "off_grid_cell", "duplicate_key", "conflicting_key", "unknown_region", "null_unit"]
-    frames = {
-        "missing_value": cell_counts,
-        "off_grid_cell": cell_counts,
-        "duplicate_key": keys,
-        "conflicting_key": keys,
-        "unknown_region": unknown,
-        "null_unit": units,
-    }
     out = None
-    for c in checks:
-        f = frames[c].select(F.lit(c).alias("check"), F.col(c).cast("long").alias("n"))
+    for counted in (cell_counts, keys, unknown, units):  # each is worked out once for all its checks
+        f = counted.select(*(F.col(c).cast("long") for c in counted.columns)).unpivot([], counted.columns, "check", "n")
         out = f if out is None else out.unionByName(f)
     return out
 

@@ -88,3 +88,7 @@ def test_keys_of_a_batch_are_counted_once(spark, monkeypatch):
     told = {r.kind: r.n for r in found.collect()}
     orphans = {"orphan_point": 2, "orphan_time": 2, "orphan_variable": 2}
     assert told == {"duplicate": 2, "stored_duplicate": 2, "missing_value": 1, **orphans}
+
+
+def test_both_checks_of_keys_share_one_exchange(spark, sf_small):
+    assert exchanges(job("validate_load_batch")(spark, sf_small), "obs_date.*latitude") == 1
