@@ -30,7 +30,10 @@ from gridlake.llm.sharding import balanced_cuts, place
 from gridlake.operators.dimensions import sized_broadcast
 
 #: Ids in a segment, about; a document is never parted.
-SEGMENT_IDS = 1_000_000
+SEGMENT_IDS = 100_000
+#: Segments are large rows: pages and row groups are closed by their bytes after any row, not
+#: only after the usual hundred, as readers hold a whole page and a row group's columns at once.
+LAYOUT = {"parquet.block.size": 4_000_000, "parquet.page.size.row.check.min": 1}
 #: Bytes of text whose ids are written by one task, about, unless that makes too many tasks.
 RANGE_BYTES = 32_000_000
 MOST_RANGES = 20_000
@@ -248,7 +251,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _segments(encoded_rows(batches, tokenizer, end_id))
 
-    in_order.mapInArrow(segments, SEGMENT).write.parquet(path)
+    in_order.mapInArrow(segments, SEGMENT).write.options(**LAYOUT).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

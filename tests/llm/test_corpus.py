@@ -9,8 +9,10 @@ import collections
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tiktoken
@@ -202,6 +204,18 @@ def test_shards_are_even_and_numbered_without_gaps(docs, rows):
     assert max(sizes.values()) - min(sizes.values()) <= 2 * max(len((t or "").encode()) + 1 for _, t, *_ in rows)
 
 
+def test_token_files_have_small_row_groups(spark, scratch_dir):
+    """A reader holds a row group's columns at once, so many ids in one file must be parted."""
+    # made-up texts of 60,000 numbers each
+    text = "concat_ws(' ', transform(sequence(1, 60000), x -> cast(pmod(hash(x, id), 1000) as string)))"
+    docs = spark.range(80).selectExpr("id as doc_id", f"{text} as text")
+    token_files.write_token_files(docs, f"{scratch_dir}/many", token_files.read_tokenizer(), 2)
+    files = [pq.ParquetFile(f).metadata for f in Path(f"{scratch_dir}/many").glob("*.parquet")]
+    sizes = [f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)]
+    assert sum(sizes) > 24_000_000 and max(sizes) < 2 * token_files.LAYOUT["parquet.block.size"]
+    assert token_files.read_token_files(spark, f"{scratch_dir}/many").count() == 80
+
+
 def test_token_files_read_back_equal(spark, docs, rows, scratch_dir):
     tokenizer = token_files.read_tokenizer()
     token_files.write_token_files(docs, f"{scratch_dir}/ids", tokenizer, 2)
