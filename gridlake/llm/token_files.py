@@ -41,7 +41,7 @@ MOST_RANGES = 20_000
 RANK_BITS = 512
 #: Words whose ids a Python worker remembers at most (words of letters are worth more, as
 #: others are made of them), and characters of the texts that are encoded together.
-REMEMBERED, REMEMBERED_LETTERS = 120_000, 300_000
+REMEMBERED, REMEMBERED_LETTERS = 500_000, 500_000
 CHARS_AT_ONCE = 1_000_000
 #: Texts that the tokenizers library encodes in one call; it keeps much besides their ids.
 LIBRARY_TEXTS = 1000
