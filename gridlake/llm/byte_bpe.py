@@ -24,15 +24,16 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 #: The split pattern of the published byte-level vocabularies with 50 thousand
 #: tokens.  ``regex`` may know letters of a newer Unicode version than another
@@ -45,10 +46,12 @@ SPLIT_PATTERN = (
 ASCII_PATTERN = SPLIT_PATTERN.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9")
 ASCII_PATTERN = ASCII_PATTERN.replace(" ?A-Za-z+", " ?[A-Za-z]+").replace(" ?0-9+", " ?[0-9]+")
 
-#: Pieces, pairs of tokens and steps between states that a Python worker remembers at most.
+#: Pairs of tokens and steps between states that a Python worker remembers at most.
 REMEMBERED = 300_000
+#: Encoded pieces that it remembers at most, about 150 bytes each.
+PIECES = 1_000_000
 #: Texts are encoded together up to this many characters.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
 
 
 class Vocabulary:
@@ -172,12 +175,26 @@ class PrefixTable:
     def tokens(self) -> list[int]:
         """The encoding of the whole input, read from its end."""
         found, end = [], len(self.data)
+        last, lengths = self.last, self.vocabulary.lengths
         while end:
-            found.append(self.last[end - 1])
-            end -= len(self.vocabulary.tokens[found[-1]])
+            found.append(token := last[end - 1])
+            end -= lengths[token]
         return found[::-1]
 
 
+def groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Texts in groups of about ``CHARS_AT_ONCE`` characters; null becomes empty."""
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(text or "")
+        size += len(waiting[-1])
+        if size >= CHARS_AT_ONCE:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
 class Encoder:
     """Encodes texts piece by piece and remembers the pieces it has met."""
 
@@ -185,9 +202,12 @@ class Encoder:
         self.vocabulary = Vocabulary(rank_file)
         self.split = regex.compile(pattern).findall
         self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall if pattern == SPLIT_PATTERN else self.split
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: Encoded pieces.  When they are many, they become the earlier ones, from which
+        #: those that are met again come back; the others are forgotten.
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
-    def learn(self, pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    def learn(self, pieces: Iterable[str]) -> dict[str, bytes]:
         """Encode pieces in sorted order: each keeps the prefix it shares with the last."""
         table, found = PrefixTable(self.vocabulary), {}
         for piece in sorted(pieces):
@@ -197,32 +217,24 @@ class Encoder:
                 shared += 1
             table.keep(shared)
             table.append(data[shared:])
-            found[piece] = tuple(table.tokens())
+            found[piece] = array("i", table.tokens()).tobytes()
         return found
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as 32-bit integers one after the other."""
         split = [self.split_ascii(t) if t.isascii() else self.split(t) for t in texts]
-        new = self.learn(set(chain.from_iterable(split)).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            new |= {p: self.known[p] for p in set(chain.from_iterable(split)).difference(new)}
-            self.known = {}
-        self.known |= new
-        ids = [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        return ids
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
+        if len(self.known) + len(new) > PIECES // 2:
+            self.earlier, self.known = self.known, {}
+            new = set(chain.from_iterable(split))
+        again = {piece: self.earlier[piece] for piece in new.intersection(self.earlier)}
+        self.known |= again
+        self.known |= self.learn(new.difference(again))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def encode_stream(self, texts: Iterable[str | None]) -> Iterable[list[int]]:
         """Token ids of each text, with about ``CHARS_AT_ONCE`` characters in memory."""
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(text or "")
-            size += len(waiting[-1])
-            if size >= CHARS_AT_ONCE:
-                yield from self.encode(waiting)
-                waiting, size = [], 0
-        yield from self.encode(waiting)
+        return (memoryview(ids).cast("i").tolist() for group in groups(texts) for ids in self.encode(group))
 
     def decode(self, ids: Iterable[int] | None) -> bytes:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids or ()))
@@ -241,6 +253,13 @@ def read_rank_file(path: str | None = None) -> bytes:
         return f.read()
 
 
+def as_lists(found: Iterable[bytes]) -> pa.ListArray:
+    """Encoded texts as one Arrow array of lists."""
+    found = list(found)
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(ends.astype("i4"), np.frombuffer(b"".join(found), "i4"))
+
+
 def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of each text, as an array of integers.
 
@@ -250,11 +269,8 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        flat, ends = array("i"), array("i", [0])
-        for found in encoder(rank_file, pattern).encode_stream(t.as_py() for t in texts):
-            flat.extend(found)
-            ends.append(len(flat))
-        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(flat))
+        e = encoder(rank_file, pattern)
+        return as_lists(chain.from_iterable(map(e.encode, groups(t.as_py() for t in texts))))
 
     # Spark would merge a deterministic function into each later use of its result,
     # and so encode several times.
@@ -271,3 +287,27 @@ def decode(ids: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colum
         return pa.array(map(e.decode, known), pa.binary())
 
     return data(ids)
+
+
+def encode_and_decode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with ``ids``, the token ids of each text, and ``data``, their bytes, in place of ``text``.
+
+    The same Python worker does both, and hands its rows on in small groups, so that neither
+    it nor Spark holds the ids of many texts at once.
+    """
+    others = docs.drop("text")
+    added = [StructField("ids", ArrayType(IntegerType())), StructField("data", BinaryType())]
+    schema = StructType(others.schema.fields + added)
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        e = encoder(rank_file, pattern)
+        for batch in batches:
+            start, kept = 0, batch.drop_columns(["text"])
+            for group in groups(t.as_py() for t in batch.column("text")):
+                ids = e.encode(group)
+                data = pa.array((e.decode(memoryview(i).cast("i")) for i in ids), pa.binary())
+                columns = kept.slice(start, len(group)).columns
+                yield pa.RecordBatch.from_arrays([*columns, as_lists(ids), data], schema.names)
+                start += len(group)
+
+    return docs.select(*others.columns, "text").mapInArrow(rows, schema)

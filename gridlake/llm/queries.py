@@ -34,10 +34,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each text to token ids and decode them, with digests of both."""
     ranks = byte_bpe.read_rank_file()
-    encoded = documents(spark, folder).select(
-        "doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids")
-    )
-    decoded = encoded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("data"))
+    decoded = byte_bpe.encode_and_decode(documents(spark, folder).select("doc_id", "text"), ranks)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

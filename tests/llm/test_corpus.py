@@ -163,6 +163,22 @@ def test_byte_bpe_equals_the_library_and_decodes():
     assert [e.decode(ids) for ids in found] == [(t or "").encode() for t in texts()]
 
 
+def test_one_python_step_encodes_and_decodes(docs, rows):
+    found = byte_bpe.encode_and_decode(docs, byte_bpe.read_rank_file())
+    plan = found.select(F.sha2("data", 256), F.size("ids"), "lang")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("MapInArrow|ArrowEvalPython", plan)) == 1
+    told = {r.doc_id: (r.source, bytes(r.data)) for r in found.collect()}
+    assert told == {r[0]: (r[3], (r[1] or "").encode()) for r in rows}
+
+
+def test_pieces_met_again_are_remembered(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "PIECES", 100)
+    e = byte_bpe.Encoder(byte_bpe.read_rank_file(), byte_bpe.SPLIT_PATTERN)
+    for i in range(100):
+        assert [*map(e.decode, e.encode_stream([f"often w{i}"]))] == [f"often w{i}".encode()]
+        assert "often" in e.known and len(e.known) + len(e.earlier) <= 100
+
+
 def test_edits_keep_what_lies_apart():
     v = byte_bpe.encoder(byte_bpe.read_rank_file(), byte_bpe.SPLIT_PATTERN).vocabulary
     r = random.Random(3)
