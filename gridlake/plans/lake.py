@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from gridlake import schemas
 from gridlake.functions.geo import geometry_bounds
 from gridlake.functions.timeparts import year_month
-from gridlake.operators.facts import GRID_KEY, REGION_KEY
+from gridlake.operators.facts import GRID_KEY, REGION_KEY, by_area
 from gridlake.operators.spatial import region_membership
 from gridlake.operators.stats import month_start_facts, zonal_means
 
@@ -303,9 +303,9 @@ class Lake:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
+    def overwrite_partitions(self, table: str, df: DataFrame, gathered: bool = False) -> None:
         """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-        self._writer(table, df).mode("overwrite").option(
+        self._writer(table, df, gathered).mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(self.path(table))
         self._written.add(table)
@@ -437,8 +437,8 @@ class Lake:
         Returns the means with at least one changed fact: nuts_id, var_name, ym, n_changed,
         n_cells, old_mean, new_mean.
         """
-        incoming = self.stage(incoming, "corrections")
-        changes = month_start_facts(self.merge_grid_facts(incoming)).withColumn("ym", year_month(F.col("obs_date")))
+        incoming = self.stage(incoming.select(*[f.name for f in schemas.GRID_VALUES]), "corrections")
+        changes = month_start_facts(self._merge_staged(incoming)).withColumn("ym", year_month(F.col("obs_date")))
         key = ["nuts_id", "var_name", "ym"]
         hit = changes.join(self.region_cells(), ["latitude", "longitude"]).groupBy(*key).agg(F.count("*").alias("n_changed"))
         before = self.region_means().select(*key, F.col("mean_value").alias("old_mean"))
@@ -466,16 +466,28 @@ class Lake:
         with the same key.  Returns the rows whose value changed, with
         old_value and new_value.
         """
-        incoming = self.stage(incoming.select(*[f.name for f in schemas.GRID_VALUES]), "incoming")
+        return self._merge_staged(self.stage(incoming.select(*[f.name for f in schemas.GRID_VALUES]), "incoming"))
+
+    def _merge_staged(self, incoming: DataFrame) -> DataFrame:
+        """:meth:`merge_grid_facts` for rows that are detached from the stored facts.
+
+        Stored and incoming rows are exchanged once, to meet by key.  They are staged in the
+        layout of the stored partitions, which the rewrite and the changes are read from.
+        """
         touched = incoming.select("var_name", "ym").distinct()
         stored = self.read("grid_values").join(F.broadcast(touched), ["var_name", "ym"], "left_semi")
-        kept = stored.join(incoming.select(*GRID_KEY), GRID_KEY, "left_anti")
-        merged = self.stage(kept.unionByName(incoming), "merged")
-        changes = (
-            stored.select(*GRID_KEY, F.col("value").alias("old_value"))
-            .join(incoming.select(*GRID_KEY, F.col("value").alias("new_value")), GRID_KEY)
-            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        row = F.struct("ym", "value")
+        both = stored.select(*GRID_KEY, "ym", row.alias("old"), F.lit(None).alias("new")).unionByName(
+            incoming.select(*GRID_KEY, "ym", F.lit(None).alias("old"), row.alias("new"))
         )
-        changes = self.stage(changes, "changes")
-        self.overwrite_partitions("grid_values", merged)
-        return changes
+        # the month of the day, not ym, so that rows of a key meet whatever ym they tell
+        near = by_area(both.withColumn("ym", year_month(F.col("obs_date"))))
+        met = near.groupBy(*GRID_KEY, "ym", "band").agg(F.collect_list("old").alias("old"), F.collect_list("new").alias("new"))
+        met = self.stage(met.sortWithinPartitions("var_name", "ym", *GRID_KEY[1:]).drop("ym", "band"), "merged")
+        # a key with a missing part equals no other
+        same = F.expr(" and ".join(f"{c} is not null" for c in GRID_KEY)) & (F.size("new") > 0)
+        rows = F.when(same, F.col("new")).otherwise(F.concat("old", "new"))
+        self.overwrite_partitions("grid_values", met.select(*GRID_KEY, F.inline(rows)), gathered=True)
+        pairs = met.where(same).select(*GRID_KEY, F.explode("old.value").alias("old_value"), "new")
+        pairs = pairs.select(*GRID_KEY, "old_value", F.explode("new.value").alias("new_value"))
+        return pairs.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

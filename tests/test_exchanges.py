@@ -68,6 +68,28 @@ def test_first_deliveries_are_exchanged_once(spark, scratch_dir, name):
     assert {(r.latitude, r.value) for r in lake.read("grid_values").collect()} == {(1.0, 5.0), (45.0, 7.0)}
 
 
+def test_stored_facts_are_exchanged_once_to_merge_others(spark, scratch_dir):
+    def facts(*rows):
+        return spark.createDataFrame([("tp", 201805, DAY, a, 2.0, v) for a, v in rows], GRID_VALUES)
+
+    lake = Watched(spark, f"{scratch_dir}/lake", new=True)
+    lake.counted = {}
+    lake.append("grid_values", facts((1.0, 5.0), (1.0, 6.0), (45.0, 7.0), (None, 8.0)))
+    lake.counted = {}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many facts
+    try:
+        changes = lake.merge_grid_facts(facts((1.0, 6.0), (1.0, None), (2.0, 1.0), (None, 9.0)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # the second exchange is that of the few variables and months
+    assert lake.counted == {"incoming": 0, "merged": 2, "grid_values": 0}
+    # each stored row of a repeated key meets each new one; a missing latitude equals no other
+    assert {(r.latitude, r.old_value, r.new_value) for r in changes.collect()} == {(1.0, 5.0, 6.0), (1.0, 5.0, None), (1.0, 6.0, None)}
+    stored = [(r.latitude, r.value) for r in lake.read("grid_values").collect()]
+    assert sorted(stored, key=str) == sorted([(1.0, 6.0), (1.0, None), (2.0, 1.0), (45.0, 7.0), (None, 8.0), (None, 9.0)], key=str)
+
+
 def test_a_batch_of_the_log_is_exchanged_once(spark, scratch_dir):
     log = FactLog(spark, f"{scratch_dir}/facts", STREAM_GRID_FACTS, fx.GRID_KEY, ["var_name", "ym"])
     laid_out = log.laid_out(Deliveries(spark, "tp").rows)
