@@ -25,8 +25,10 @@ TYPES = {1: ">i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
 AXES = ("time", "latitude", "longitude")
 #: Bytes of a file that are searched for its header first; only longer headers need the whole file.
 HEADER_BYTES = 65_536
-#: Bytes of numbers that are decoded together, about.
+#: Bytes of numbers that are cut out of a file together, about.
 RANGE_BYTES = 1_000_000
+#: Numbers that are decoded at once, as their coordinates and times take far more memory than they do.
+NUMBERS_AT_ONCE = 50_000
 SECONDS = {"day": 86_400, "hour": 3600, "minute": 60, "second": 1}
 SINCE = re.compile(
     r"\s*(day|hour|minute|second)s? +since +(\d{1,4})-(\d\d?)-(\d\d?)(?:[T ]+(\d\d?)(?::(\d\d?))?(?::(\d\d?))?)?", re.I
@@ -230,22 +232,26 @@ def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             r = batch.slice(row, 1).to_pylist()[0]
             axes = [np.frombuffer(b"".join(a["data"]), a["dtype"]).astype("f8") for a in r["axes"]]
-            stored = np.frombuffer(r["data"], r["dtype"])
             shape = [0] * 3
             for axis, dim in zip(axes, r["order"]):
                 shape[dim] = len(axis)
-            places = np.unravel_index(r["first"] + np.arange(len(stored)), shape)
-            time, latitude, longitude = (a[places[dim]] for a, dim in zip(axes, r["order"]))
-            values = stored.astype("f8") * r["scale"] + r["shift"]
             # a mark may be noted with more digits than the numbers have
             marks = np.array([*r["marks"], *(np.array(r["marks"], "f8").astype("f4") if r["dtype"] == ">f4" else [])])
-            kept = ~(np.isnan(values) | np.isin(stored.astype("f8"), marks) | np.isnan(time))
             start, unit = start_and_unit(r["units"])
-            at = pa.array((start + np.round(time[kept] * unit)).astype("i8"), pa.timestamp("us"))
-            n = int(kept.sum())
-            columns = [pa.repeat(r["path"], n), at, pa.array(latitude[kept]), pa.array(longitude[kept])]
-            columns += [pa.repeat(r["name"], n), pa.array(values[kept])]
-            yield pa.RecordBatch.from_arrays(columns, ["src_file", "time", "latitude", "longitude", "var_name", "value"])
+            numbers = np.frombuffer(r["data"], r["dtype"])
+            for part in range(0, len(numbers), NUMBERS_AT_ONCE):
+                stored = numbers[part : part + NUMBERS_AT_ONCE]
+                places = np.unravel_index(r["first"] + part + np.arange(len(stored)), shape)
+                time, latitude, longitude = (a[places[dim]] for a, dim in zip(axes, r["order"]))
+                values = stored.astype("f8") * r["scale"] + r["shift"]
+                kept = ~(np.isnan(values) | np.isin(stored.astype("f8"), marks) | np.isnan(time))
+                at = pa.array((start + np.round(time[kept] * unit)).astype("i8"), pa.timestamp("us"))
+                n = int(kept.sum())
+                columns = [pa.repeat(r["path"], n), at, pa.array(latitude[kept]), pa.array(longitude[kept])]
+                columns += [pa.repeat(r["name"], n), pa.array(values[kept])]
+                yield pa.RecordBatch.from_arrays(
+                    columns, ["src_file", "time", "latitude", "longitude", "var_name", "value"]
+                )
 
 
 def declared_values(files: DataFrame) -> DataFrame:
@@ -261,7 +267,8 @@ def declared_values(files: DataFrame) -> DataFrame:
     def axis(a):
         return F.named_struct(F.lit("dtype"), a["dtype"], F.lit("data"), F.transform(a["ranges"], cut))
 
-    by_variable = planned(files).where("plan.problem is null").select(
+    # files with a problem have no variables; a filter on it would have Spark plan every file twice
+    by_variable = planned(files).select(
         "path", "content", "plan.units", F.transform("plan.axes", axis).alias("axes"), F.explode("plan.variables").alias("v")
     )
     by_range = by_variable.where("v.found").select("*", F.explode("v.ranges").alias("range"))

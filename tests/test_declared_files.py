@@ -9,6 +9,7 @@ import datetime as dt
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridlake.plans import ingest, jobs
@@ -100,6 +101,30 @@ def test_damaged_files_are_set_aside_with_a_reason(spark, scratch_dir, monkeypat
     }
 
 
+def test_files_are_planned_once(spark):
+    files = spark.createDataFrame([("a.nc", cube_file(dew=({}, np.ones((2, 2, 3)))), [("dew", "K", None)])], SCHEMA)
+    steps = netcdf.declared_values(files)._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("ArrowEvalPython") == 2  # by the start of a file, and by all of it if its header is long
+
+
+def test_many_numbers_are_decoded_in_parts():
+    stored = np.arange(120_000, dtype=">i4")
+    axes = [np.arange(3, dtype=">i4"), np.arange(200, dtype=">f8"), np.arange(300, dtype=">f4")]
+    row = {
+        "path": "a.nc", "units": "days since 1970-01-01", "name": "dew", "dtype": ">i4", "order": [0, 1, 2], "scale": 0.5,
+        "shift": 1.0, "marks": [70_000.0], "first": 60_000, "data": stored.tobytes(),
+        "axes": [{"dtype": a.dtype.str, "data": [a.tobytes()]} for a in axes],
+    }
+    parts = list(netcdf.decode([pa.RecordBatch.from_pylist([row])]))
+    assert max(p.num_rows for p in parts) <= 50_000
+    found = pa.Table.from_batches(parts).drop_columns(["src_file", "var_name"]).to_pydict()
+    kept = np.delete(np.arange(120_000), 70_000)
+    day, latitude, longitude = np.unravel_index(60_000 + kept, (3, 200, 300))
+    assert found["time"] == [dt.datetime(1970, 1, 1 + d) for d in day.tolist()]
+    assert found["latitude"] == latitude.tolist() and found["longitude"] == longitude.tolist()
+    assert found["value"] == (1 + 0.5 * kept).tolist()
+
+
 def test_delivered_files_give_one_fact_per_key(spark, sf_small):
     facts = jobs.load_declared_files_job(spark, sf_small)
     n = facts.count()
